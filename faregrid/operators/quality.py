@@ -27,7 +27,7 @@ class Check:
 
     model: str
     test: str
-    column: str
+    column: str | None
     values: Sequence = field(default_factory=tuple)
     parent: DataFrame | None = None
     parent_column: str | None = None
@@ -59,6 +59,8 @@ def violations(df: DataFrame, check: Check) -> DataFrame:
 
 
 def _row_condition(check: Check) -> Column | None:
+    if check.test not in ("not_null", "accepted_values", "non_negative", "positive"):
+        return None
     c = F.col(check.column)
     if check.test == "not_null":
         return c.isNull()
@@ -108,7 +110,8 @@ def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
         if _row_condition(check) is None:
             parts.append(_key_failures(tables[check.model], check).select(
                 F.lit(check.model).alias("model"), F.lit(check.test).alias("test"),
-                F.lit(check.column).alias("column_name"), F.col("failures")))
+                F.lit(check.column).cast("string").alias("column_name"),
+                F.col("failures")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,8 @@ that Catalyst prunes and pushes down end to end.  The build shuffles twice on th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +40,11 @@ def _integer_code(raw: DataFrame, name: str) -> Column:
 
 # -- staging -----------------------------------------------------------------------------
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
-    """Yellow trips with a vendor, renamed and typed; codes convert strictly."""
+def stage_yellow(raw: DataFrame, extra_amounts: Sequence[str] = (),
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Yellow trips with a vendor, renamed and typed; codes convert strictly.
+    ``extra_amounts`` are further money columns carried as decimals (e.g. a new fee);
+    ``carry`` columns pass through unchanged."""
     return raw.where(F.col("VendorID").isNotNull()).select(
         strict_integer("VendorID", "VendorID").alias("vendor_id"),
         F.col("tpep_pickup_datetime").alias("pickup_datetime"),
@@ -52,10 +57,12 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         strict_integer("DOLocationID", "DOLocationID").alias("dropoff_location_id"),
         F.col("payment_type").cast("bigint").alias("payment_type"),
         *[_money(c) for c in _AMOUNTS],
+        *[_money(c) for c in extra_amounts],
+        *carry,
     )
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Green trips with a vendor, renamed and typed; rate code, trip type and payment type
     convert safely (non-integer text becomes NULL), the other codes strictly."""
     return raw.where(F.col("VendorID").isNotNull()).select(
@@ -72,6 +79,7 @@ def stage_green(raw: DataFrame) -> DataFrame:
         *[_money(c) for c in _AMOUNTS],
         _money("ehail_fee"),
         safe_integer("trip_type").alias("trip_type"),
+        *carry,
     )
 
 
@@ -91,23 +99,28 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
 
 # -- unification and cleaning -------------------------------------------------------------
 
-def unified_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Bag union of staged green and yellow trips, tagged with the service; yellow trips are
-    street hails (trip type 1) without an e-hail fee."""
-    g = green.withColumn("service_type", F.lit("Green"))
+def tag_yellow(yellow: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Staged yellow trips in unified form: street hails (trip type 1), no e-hail fee."""
     y = yellow.withColumns({"trip_type": F.lit(1).cast("bigint"),
                             "ehail_fee": F.lit(0).cast(MONEY),
                             "service_type": F.lit("Yellow")})
-    return g.select(*UNIFIED_COLUMNS).unionByName(y.select(*UNIFIED_COLUMNS))
+    return y.select(*UNIFIED_COLUMNS, *extra)
+
+
+def unified_trips(green: DataFrame, yellow: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Bag union of staged green and yellow trips, tagged with the service."""
+    g = green.withColumn("service_type", F.lit("Green"))
+    return g.select(*UNIFIED_COLUMNS, *extra).unionByName(tag_yellow(yellow, extra))
 
 
-def dedup_trips(unified: DataFrame) -> DataFrame:
+def dedup_trips(unified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One row per trip key (vendor, pickup second, pickup zone, service): the earliest
     dropoff wins, remaining ties go to the smallest values in output order, NULL last."""
     tie_break = [c for c in CLEAN_COLUMNS
                  if c not in TRIP_KEY and c not in ("trip_id", "dropoff_datetime",
                                                     "payment_type_description")]
-    order = [F.col("dropoff_datetime").asc_nulls_last(), *ascending_nulls_last(tie_break)]
+    order = [F.col("dropoff_datetime").asc_nulls_last(),
+             *ascending_nulls_last([*tie_break, *extra])]
     return keep_first(unified, TRIP_KEY, order)
 
 
@@ -118,14 +131,15 @@ def trip_id(vendor: str = "vendor_id", pickup: str = "pickup_datetime",
                           F.col(service)])
 
 
-def clean_trips(unified: DataFrame, payment_types: DataFrame) -> DataFrame:
+def clean_trips(unified: DataFrame, payment_types: DataFrame,
+                extra: Sequence[str] = ()) -> DataFrame:
     """Deduplicated trips with a trip id and a payment description ('Unknown' for a code
-    the lookup lacks; a missing code counts as 0)."""
+    the lookup lacks; a missing code counts as 0).  ``extra`` columns ride along last."""
     deduped = dedup_trips(unified.withColumn(
-        "payment_type", F.coalesce(F.col("payment_type"), F.lit(0).cast("bigint"))))
+        "payment_type", F.coalesce(F.col("payment_type"), F.lit(0).cast("bigint"))), extra)
     described = join_lookup_default(deduped, payment_types, "payment_type", "payment_type",
                                     "description", "payment_type_description", 0, "Unknown")
-    return described.withColumn("trip_id", trip_id()).select(*CLEAN_COLUMNS)
+    return described.withColumn("trip_id", trip_id()).select(*CLEAN_COLUMNS, *extra)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -134,7 +148,7 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
                         "borough", "zone", "service_zone")
 
 
-def trip_facts(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def trip_facts(clean: DataFrame, zones: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Cleaned trips with borough and zone for both ends and the duration in minutes."""
     joined = join_dimension_roles(
         clean, zones, "location_id",
@@ -142,7 +156,7 @@ def trip_facts(clean: DataFrame, zones: DataFrame) -> DataFrame:
         ["borough", "zone"])
     return joined.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *extra)
 
 
 def vendor_dimension(facts: DataFrame) -> DataFrame:

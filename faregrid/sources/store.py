@@ -68,9 +68,12 @@ class TableStore:
         return f"v{n:06d}"
 
     def _commit(self, name: str, version: str, partition_by: Sequence[str]) -> None:
-        line = f"{version}\t{','.join(partition_by)}"
-        (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
-         .write.mode("append").text(self._pointer(name)))
+        if not self.fresh:
+            # A store other runs may open records its current versions in the folder; a
+            # store made for one run keeps them in memory only.
+            line = f"{version}\t{','.join(partition_by)}"
+            (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
+             .write.mode("append").text(self._pointer(name)))
         self._current[name] = f"{self.root}/{name}/{version}"
         self._partitions[name] = list(partition_by)
 
@@ -93,10 +96,11 @@ class TableStore:
         version = self._next_version(name)
         path = f"{self.root}/{name}/{version}"
         out = df
-        if partition_by:
-            out = out.repartition(*partition_by)
         if sort_within:
-            out = out.sortWithinPartitions(*partition_by, *sort_within)
+            # Range partitioning on (partition columns, sort columns) balances tasks even
+            # when one partition value holds a large share of the rows.
+            out = (out.repartitionByRange(*partition_by, *sort_within)
+                   .sortWithinPartitions(*partition_by, *sort_within))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
