@@ -87,9 +87,7 @@ def land_files(delivered: DataFrame, service: str, store: TableStore, table: str
     if not store.exists(table):
         store.replace(landed, table, partition_by=["service", "source_month"])
     else:
-        (landed.repartition("service", "source_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("service", "source_month").parquet(store.location(table)))
+        store.overwrite_partitions(landed, table, materialize=False)
 
 
 def landing_manifest_report(spark: SparkSession, sources: dict[str, DataFrame],

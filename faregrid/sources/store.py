@@ -8,10 +8,12 @@ failed write leaves the previous version current.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregrid.session import cut_lineage, new_run_folder
 
@@ -27,6 +29,7 @@ class TableStore:
         self.fresh = fresh
         self._current: dict[str, str] = {}
         self._partitions: dict[str, list[str]] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -49,10 +52,10 @@ class TableStore:
             return None
         if not rows:
             return None
-        latest = max(r.value for r in rows)
-        version, parts = latest.split("\t") if "\t" in latest else (latest, "")
+        version, parts, schema = max(r.value for r in rows).split("\t")
         self._current[name] = f"{self.root}/{name}/{version}"
         self._partitions[name] = [p for p in parts.split(",") if p]
+        self._schemas[name] = T.StructType.fromJson(json.loads(schema))
         return self._current[name]
 
     def exists(self, name: str) -> bool:
@@ -67,23 +70,37 @@ class TableStore:
         n = 1 if loc is None else int(loc.rsplit("/v", 1)[1]) + 1
         return f"v{n:06d}"
 
-    def _commit(self, name: str, version: str, partition_by: Sequence[str]) -> None:
+    def _commit(self, name: str, version: str, partition_by: Sequence[str],
+                schema: T.StructType) -> None:
         if not self.fresh:
             # A store other runs may open records its current versions in the folder; a
             # store made for one run keeps them in memory only.
-            line = f"{version}\t{','.join(partition_by)}"
+            line = f"{version}\t{','.join(partition_by)}\t{schema.json()}"
             (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
              .write.mode("append").text(self._pointer(name)))
         self._current[name] = f"{self.root}/{name}/{version}"
         self._partitions[name] = list(partition_by)
+        self._schemas[name] = schema
+
+    def _widen(self, name: str, df: DataFrame) -> None:
+        """Adds columns ``df`` brings that the table's schema lacks."""
+        known = self._schemas[name]
+        names = {f.name.lower() for f in known.fields}
+        parts = set(self._partitions.get(name, []))
+        fields = [f for f in known.fields if f.name not in parts]
+        fields += [f for f in df.schema.fields
+                   if f.name.lower() not in names and f.name not in parts]
+        fields += [f for f in known.fields if f.name in parts]
+        self._schemas[name] = T.StructType(fields)
 
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """The table's current rows; old partitions lacking a newer column read it as NULL."""
+        """The table's current rows, read with its recorded schema: an empty table reads as
+        no rows, and files lacking a newer column read it as NULL."""
         loc = self.location(name)
         if loc is None:
             raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.option("mergeSchema", "true").parquet(loc)
+        return self.spark.read.schema(self._schemas[name]).parquet(loc)
 
     # -- writes ------------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
@@ -105,7 +122,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(name, version, partition_by)
+        data = [f for f in df.schema.fields if f.name not in partition_by]
+        keys = [f for f in df.schema.fields if f.name in partition_by]
+        self._commit(name, version, partition_by, T.StructType(data + keys))
         return self.read(name)
 
     def create_if_absent(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
@@ -125,19 +144,21 @@ class TableStore:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.location(name))
+        self._widen(name, df)
 
-    def overwrite_partitions(self, df: DataFrame, name: str) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, materialize: bool = True) -> None:
         """Replaces exactly the partitions that ``df`` holds rows for, leaving all others.
 
-        ``df`` is materialized first, because it usually reads the partitions it replaces.
+        ``df`` is materialized first when it may read the partitions it replaces.
         """
         parts = self.partition_columns(name)
         if not parts:
             raise ValueError(f"table {name!r} is not partitioned")
-        staged = cut_lineage(df)
-        (staged.repartition(*parts).write.mode("overwrite")
+        staged = cut_lineage(df) if materialize else df
+        (staged.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.location(name)))
+        self._widen(name, df)
 
 
 def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
