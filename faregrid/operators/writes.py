@@ -8,7 +8,7 @@ partitions it touches, or, when a partition would become empty, as a new table v
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -67,16 +67,22 @@ def append_rows(store: TableStore, name: str, batch: DataFrame,
 
 
 def merge_insert_only(store: TableStore, name: str, batch: DataFrame, keys: Sequence[str],
-                      partition_by: Sequence[str] = ()) -> None:
+                      partition_by: Sequence[str] = (),
+                      target_filter: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Appends the batch rows whose key the stored table lacks.
 
-    The stored files are listed when the table is read, before the append writes new ones,
-    so the comparison always sees the table as it stood before this merge.
+    ``target_filter`` narrows the stored rows compared with (typically to the partitions
+    the batch can match), so only those partitions are read.  The stored files are listed
+    when the table is read, before the append writes new ones, so the comparison always
+    sees the table as it stood before this merge.
     """
     if not store.exists(name):
         store.replace(batch, name, partition_by)
         return
-    store.append(insert_only(store.read(name), batch, keys), name)
+    target = store.read(name)
+    if target_filter is not None:
+        target = target_filter(target)
+    store.append(insert_only(target, batch, keys), name)
 
 
 def replace_interval(store: TableStore, name: str, batch: DataFrame, column: str,

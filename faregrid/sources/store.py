@@ -118,6 +118,8 @@ class TableStore:
             # when one partition value holds a large share of the rows.
             out = (out.repartitionByRange(*partition_by, *sort_within)
                    .sortWithinPartitions(*partition_by, *sort_within))
+        elif partition_by:
+            out = rebalanced(out, partition_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -140,7 +142,7 @@ class TableStore:
             self.replace(df, name, partition_by)
             return
         parts = self.partition_columns(name)
-        writer = df.write.mode("append")
+        writer = (rebalanced(df, parts) if parts else df).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.location(name))
@@ -155,12 +157,19 @@ class TableStore:
         if not parts:
             raise ValueError(f"table {name!r} is not partitioned")
         staged = cut_lineage(df) if materialize else df
-        (staged.write.mode("overwrite")
+        (rebalanced(staged, parts).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.location(name)))
         self._widen(name, df)
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Groups rows by the partition columns before a partitioned write, so each partition
+    folder gets few files; adaptive execution splits a partition value holding a large
+    share of the rows across several tasks and merges small ones."""
+    return df.hint("rebalance", *partition_by)
+
+
 def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
     """Attaches column descriptions as schema metadata (kept in the Parquet footer)."""
     cols = []
