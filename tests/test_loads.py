@@ -169,9 +169,12 @@ def test_replayed_incremental_runs_equal_run_by_run(spark, monkeypatch):
     replayed = sorted(tuple(r) for r in incremental.replay_runs(unified, None, None, runs)
                       .collect())
     store = TableStore.for_run(spark, "test-incremental")
+    skipped = []
     for k in runs:
         batch = facts_of(unified.where(F.col("file_month") <= F.lit(k)).drop("file_month"))
-        incremental.incremental_run(store, "facts", batch)
+        skipped.append(incremental.incremental_run(store, "facts", batch))
+    report = incremental.run_report(unified, runs, keys=["trip_id", "pickup_datetime"])
+    assert [r.skipped_rows for r in report.orderBy("run_month").collect()] == skipped
     run_by_run = sorted(tuple(r) for r in store.read("facts").select(
         "trip_id", "pickup_datetime", "v").collect())
     assert replayed == run_by_run
