@@ -29,7 +29,7 @@ def replace_files(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     The table is partitioned by ``source_file``: the batch's files are exactly the
     partitions overwritten, and files it does not mention are never rewritten.
     """
-    store.overwrite_partitions(batch, name)
+    store.overwrite_partitions(batch, name, materialize=False)
     return store.read(name)
 
 
