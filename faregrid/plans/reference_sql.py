@@ -583,6 +583,153 @@ FROM ({SEED_LOADS})
 """
 
 
+# -- incremental fact loads ------------------------------------------------------------------
+
+_FILE_MONTH = "CAST(regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) || '-01' AS DATE)"
+
+UNIFIED_WITH_FILE_MONTH = f"""
+SELECT {UNIFIED_COLUMNS_SQL}, file_month FROM (
+  SELECT *, 'Green' AS service_type FROM ({STAGED_GREEN.replace(
+      "FROM green_tripdata", f", {_FILE_MONTH} AS file_month FROM green_tripdata")}) g
+  UNION ALL BY NAME
+  SELECT *, CAST(1 AS BIGINT) AS trip_type, CAST(0 AS DECIMAL(38,9)) AS ehail_fee,
+         'Yellow' AS service_type FROM ({STAGED_YELLOW.replace(
+      "FROM yellow_tripdata", f", {_FILE_MONTH} AS file_month FROM yellow_tripdata")}) y
+)
+"""
+
+# Monthly runs 2023-01..2024-12: run k reads files named up to month k and loads trips
+# picked up after the latest pickup stored before it (everything when nothing is stored).
+# A trip's stored row comes from the last run that loaded it.
+INCREMENTAL_INCLUDED = f"""
+WITH u AS ({UNIFIED_WITH_FILE_MONTH}),
+runs AS (SELECT CAST(range AS DATE) AS k
+         FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)),
+monthly AS (SELECT file_month, COUNT(*) AS n, MAX(pickup_datetime) AS hi FROM u GROUP BY 1),
+states AS (
+  SELECT k,
+         k = DATE '2023-01-01'
+           OR COALESCE((SELECT SUM(n) FROM monthly WHERE file_month < k), 0) = 0 AS e,
+         (SELECT MAX(hi) FROM monthly WHERE file_month < k) AS m
+  FROM runs)
+SELECT {UNIFIED_COLUMNS_SQL} FROM u
+WHERE file_month <= (SELECT MAX(k) FROM states WHERE e OR u.pickup_datetime > m)
+"""
+
+TRIP_FACTS_INCREMENTAL = facts_sql(clean_sql(INCREMENTAL_INCLUDED))
+HIGH_WATER_REJECTED_ROWS = f"""
+SELECT * FROM ({FACTS}) f
+WHERE trip_id NOT IN (SELECT trip_id FROM ({TRIP_FACTS_INCREMENTAL}) i)
+"""
+
+FACT_CONTRACT_MISMATCHES = """
+SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS expected_type,
+       CAST(NULL AS VARCHAR) AS actual_type, CAST(NULL AS VARCHAR) AS problem
+WHERE FALSE
+"""
+
+LANDING_MANIFEST = f"""
+WITH months AS (SELECT CAST(range AS DATE) AS source_month
+                FROM range(DATE '2022-07-01', DATE '2025-01-01', INTERVAL 1 MONTH)),
+src AS (
+  SELECT 'yellow' AS service, source_file FROM yellow_tripdata
+  UNION ALL SELECT 'green', source_file FROM green_tripdata
+  UNION ALL SELECT 'fhv', source_file FROM fhv_tripdata),
+per AS (SELECT service, {_FILE_MONTH} AS source_month, COUNT(DISTINCT source_file) AS files,
+               COUNT(*) AS n FROM src GROUP BY 1, 2)
+SELECT s.service, m.source_month, CAST(COALESCE(p.files, 0) AS BIGINT) AS files,
+       CAST(COALESCE(p.n, 0) AS BIGINT) AS source_rows,
+       CAST(COALESCE(p.n, 0) AS BIGINT) AS landed_rows,
+       COALESCE(p.files, 0) > 0 AS complete
+FROM months m CROSS JOIN (VALUES ('yellow'), ('green'), ('fhv')) s(service)
+LEFT JOIN per p ON p.service = s.service AND p.source_month = m.source_month
+"""
+
+INTERVAL_CHECKS = f"""
+SELECT 'payment_lookup' AS asset, 'not_null' AS test, 'payment_type_id' AS column_name,
+       (SELECT COUNT(*) FROM payment_lookup WHERE payment_type_id IS NULL) AS failures
+UNION ALL SELECT 'payment_lookup', 'unique', 'payment_type_id',
+  COALESCE((SELECT SUM(n) FROM (SELECT COUNT(*) AS n FROM payment_lookup
+    WHERE payment_type_id IS NOT NULL GROUP BY payment_type_id HAVING COUNT(*) > 1)), 0)
+UNION ALL SELECT 'payment_lookup', 'not_null', 'payment_type_name',
+  (SELECT COUNT(*) FROM payment_lookup WHERE payment_type_name IS NULL)
+UNION ALL SELECT 'interval_trips_staging', 'not_null', 'pickup_datetime',
+  (SELECT COUNT(*) FROM ({INTERVAL_TRIPS_STAGING}) WHERE pickup_datetime IS NULL)
+UNION ALL SELECT 'interval_trips_staging', 'row_count_greater_than_zero', NULL,
+  CASE WHEN (SELECT COUNT(*) FROM ({INTERVAL_TRIPS_STAGING})) > 0 THEN 0 ELSE 1 END
+UNION ALL SELECT 'daily_payment_report', 'non_negative', 'trip_count',
+  (SELECT COUNT(*) FROM ({DAILY_PAYMENT_REPORT}) WHERE trip_count < 0)
+"""
+INTERVAL_CHECKS_WITH_VERDICT = f"""
+SELECT asset, test, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM ({INTERVAL_CHECKS})
+"""
+
+
+# -- star schema tests ----------------------------------------------------------------------
+
+def _not_null(model, table, column):
+    return (f"SELECT '{model}' AS model, 'not_null' AS test, '{column}' AS column_name, "
+            f"(SELECT COUNT(*) FROM ({table}) WHERE {column} IS NULL) AS failures")
+
+
+def _unique(model, table, column):
+    return (f"SELECT '{model}', 'unique', '{column}', COALESCE((SELECT SUM(n) FROM "
+            f"(SELECT COUNT(*) AS n FROM ({table}) WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING COUNT(*) > 1)), 0)")
+
+
+def _accepted(model, table, column):
+    return (f"SELECT '{model}', 'accepted_values', '{column}', (SELECT COUNT(*) FROM ({table}) "
+            f"WHERE {column} IS NOT NULL AND {column} NOT IN ('Green', 'Yellow'))")
+
+
+def _relationship(model, table, column):
+    return (f"SELECT '{model}', 'relationships', '{column}', (SELECT COUNT(*) FROM ({table}) "
+            f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT locationid FROM "
+            f"taxi_zone_lookup))")
+
+
+_TESTED_COLUMNS = ("trip_id", "vendor_id", "service_type", "pickup_datetime", "total_amount")
+_REVENUE_COLUMNS = ("pickup_zone", "revenue_month", "service_type",
+                    "revenue_monthly_total_amount", "total_monthly_trips")
+
+
+def _star_schema_checks() -> str:
+    parts = []
+    for model, table in (("stage_green_trips", STAGED_GREEN),
+                         ("stage_yellow_trips", STAGED_YELLOW)):
+        parts += [_not_null(model, table, "vendor_id"),
+                  _not_null(model, table, "pickup_datetime")]
+    for model, table in (("clean_trips", CLEAN), ("trip_facts", FACTS)):
+        parts += [_not_null(model, table, c) for c in _TESTED_COLUMNS]
+        parts += [_unique(model, table, "trip_id"), _accepted(model, table, "service_type")]
+    parts += [_relationship("trip_facts", FACTS, c)
+              for c in ("pickup_location_id", "dropoff_location_id")]
+    parts += [_not_null("zone_dimension", ZONE_DIMENSION, "location_id"),
+              _unique("zone_dimension", ZONE_DIMENSION, "location_id"),
+              _not_null("vendor_dimension", VENDOR_DIMENSION, "vendor_id"),
+              _unique("vendor_dimension", VENDOR_DIMENSION, "vendor_id")]
+    parts += [_not_null("monthly_zone_revenue", MONTHLY_ZONE_REVENUE, c)
+              for c in _REVENUE_COLUMNS]
+    parts += [_accepted("monthly_zone_revenue", MONTHLY_ZONE_REVENUE, "service_type"),
+              "SELECT 'monthly_zone_revenue', 'unique_combination', "
+              "'pickup_zone,revenue_month,service_type', COALESCE((SELECT SUM(n) FROM "
+              f"(SELECT COUNT(*) AS n FROM ({MONTHLY_ZONE_REVENUE}) GROUP BY pickup_zone, "
+              "revenue_month, service_type HAVING COUNT(*) > 1)), 0)"]
+    parts += [_not_null("payment_type_lookup", "SELECT * FROM payment_type_lookup",
+                        "payment_type"),
+              _unique("payment_type_lookup", "SELECT * FROM payment_type_lookup",
+                      "payment_type")]
+    return "\nUNION ALL ".join(parts)
+
+
+STAR_SCHEMA_TESTS = f"""
+SELECT model, test, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM ({_star_schema_checks()})
+"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -633,4 +780,10 @@ def statements() -> dict[str, str]:
         "csv_file_validation": CSV_FILE_VALIDATION,
         "csv_load_audit": CSV_LOAD_AUDIT,
         "seed_loads": SEED_LOADS_WITH_VERDICT,
+        "trip_facts_incremental": TRIP_FACTS_INCREMENTAL,
+        "high_water_rejected_rows": HIGH_WATER_REJECTED_ROWS,
+        "fact_contract_mismatches": FACT_CONTRACT_MISMATCHES,
+        "landing_manifest": LANDING_MANIFEST,
+        "interval_checks": INTERVAL_CHECKS_WITH_VERDICT,
+        "star_schema_tests": STAR_SCHEMA_TESTS,
     }
