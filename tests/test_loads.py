@@ -220,3 +220,17 @@ def test_quality_report_counts_failures(spark):
                    ("unique_combination", "id,s"): (0, True),
                    ("row_count_greater_than_zero", None): (0, True),
                    ("non_negative", "id"): (0, True)}
+
+
+def test_failed_step_skips_only_its_dependants():
+    from faregrid.plans.steps import StepRunner
+
+    steps = StepRunner()
+    steps.run("seed", [], lambda: 1)
+    steps.run("ingest", [], lambda: 1 / 0)
+    steps.run("stage", ["seed", "ingest"], lambda: "never")
+    steps.run("report", ["stage"], lambda: "never")
+    steps.run("checks_on_seed", ["seed"], lambda: "ran")
+    assert steps.results == {"seed": 1, "checks_on_seed": "ran"}
+    assert set(steps.failed) == {"ingest", "stage", "report"}
+    assert steps.failed["report"].startswith("skipped")
