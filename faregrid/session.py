@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings every job relies on.  Wall-clock times are zone-less, but month and day
 # truncations of zoned values are pinned to UTC; adaptive execution coalesces small shuffle
-# partitions and splits skewed ones at run time.
+# partitions and splits skewed ones at run time.  Partition overwrites name their mode on
+# each write, so other writers in the session are not affected.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small inputs still spread over every core; large inputs split by size as usual.
     "spark.sql.files.openCostInBytes": "1048576",
 }
