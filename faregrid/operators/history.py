@@ -63,3 +63,18 @@ def history_by_column(snapshots: DataFrame, key: str, columns: Sequence[str],
     out = versions.join(after, "__last", "left")
     return out.select(key, *columns, "valid_from", "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))
+
+
+def changes_between_versions(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """One row per version that follows an earlier version of the same key directly (no
+    gap), with the old and new value of each tracked column; the window per key holds at
+    most one row per delivery."""
+    w = Window.partitionBy(key).orderBy("valid_from")
+    prev = history.select(
+        key, "valid_from", *columns,
+        F.lag("valid_to").over(w).alias("__prev_to"),
+        *[F.lag(c).over(w).alias(f"old_{c}") for c in columns])
+    changed = prev.where(F.col("__prev_to") == F.col("valid_from"))
+    return changed.select(key, F.col("valid_from").alias("changed_on"),
+                          *[x for c in columns
+                            for x in (F.col(f"old_{c}"), F.col(c).alias(f"new_{c}"))])

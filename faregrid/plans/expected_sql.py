@@ -730,6 +730,17 @@ FROM ({_star_schema_checks()})
 """
 
 
+ZONE_NAME_CHANGES = f"""
+SELECT locationid, valid_from AS changed_on, old_borough, borough AS new_borough,
+       old_zone, zone AS new_zone, old_service_zone, service_zone AS new_service_zone
+FROM (SELECT h.*, lag(valid_to) OVER w AS prev_to, lag(borough) OVER w AS old_borough,
+             lag(zone) OVER w AS old_zone, lag(service_zone) OVER w AS old_service_zone
+      FROM ({ZONE_HISTORY_BY_COLUMN}) h
+      WINDOW w AS (PARTITION BY locationid ORDER BY valid_from))
+WHERE prev_to = valid_from
+"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -786,4 +797,5 @@ def statements() -> dict[str, str]:
         "landing_manifest": LANDING_MANIFEST,
         "interval_checks": INTERVAL_CHECKS_WITH_VERDICT,
         "star_schema_tests": STAR_SCHEMA_TESTS,
+        "zone_name_changes": ZONE_NAME_CHANGES,
     }

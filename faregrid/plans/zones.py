@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.operators.history import history_by_column, history_by_time
+from faregrid.operators.history import (changes_between_versions, history_by_column,
+                                        history_by_time)
 from faregrid.operators.quality import Check, quality_report
 from faregrid.session import configure
 from faregrid.sources.store import TableStore
@@ -47,3 +48,12 @@ def zone_history_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     snaps = read_table(spark, tables_dir, "taxi_zone_snapshots")
     return history_by_column(snaps, "locationid", ZONE_COLUMNS, "snapshot_date")
+
+
+def zone_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones whose borough, name or service zone changed from one delivery to the next,
+    with the old and new values and the delivery date of the change."""
+    configure(spark)
+    snaps = read_table(spark, tables_dir, "taxi_zone_snapshots")
+    history = history_by_column(snaps, "locationid", ZONE_COLUMNS, "snapshot_date")
+    return changes_between_versions(history, "locationid", ZONE_COLUMNS)
