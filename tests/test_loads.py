@@ -234,3 +234,17 @@ def test_failed_step_skips_only_its_dependants():
     assert steps.results == {"seed": 1, "checks_on_seed": "ran"}
     assert set(steps.failed) == {"ingest", "stage", "report"}
     assert steps.failed["report"].startswith("skipped")
+
+
+def test_landing_rerun_replaces_months(spark):
+    from faregrid.plans.deliveries import land_files
+
+    # Made-up delivered rows of two monthly files.
+    delivered = spark.createDataFrame(
+        [("yellow_tripdata_2024-01_000.parquet", 1), ("yellow_tripdata_2024-01_000.parquet", 2),
+         ("yellow_tripdata_2024-02_000.parquet", 3)], "source_file string, v int")
+    store = TableStore.for_run(spark, "test-landing")
+    land_files(delivered, "yellow", store, "landed")
+    land_files(delivered.where("v = 1"), "yellow", store, "landed")
+    got = sorted((r.source_month.isoformat(), r.v) for r in store.read("landed").collect())
+    assert got == [("2024-01-01", 1), ("2024-02-01", 3)]
