@@ -247,7 +247,7 @@ SELECT service, pickup_year, CAST(COUNT(*) AS BIGINT) AS trip_count FROM (
   FROM yellow_tripdata
   UNION ALL
   SELECT 'green', CAST(year(lpep_pickup_datetime) AS BIGINT) FROM green_tripdata
-) WHERE pickup_year IS NOT NULL GROUP BY service, pickup_year
+) GROUP BY service, pickup_year
 """
 
 # -- delivered files -------------------------------------------------------------------------

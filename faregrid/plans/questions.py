@@ -92,7 +92,8 @@ def dropoff_tip_ranking(green: DataFrame, zones: DataFrame, month: str,
 
 
 def trips_per_year(trip_tables: dict[str, DataFrame], pickup_columns: dict[str, str]) -> DataFrame:
-    """Delivered rows per service and pickup calendar year."""
+    """Delivered rows per service and pickup calendar year; rows without a pickup time
+    form a group of their own (NULL year), so every delivered row is counted."""
     parts = [df.groupBy(F.year(pickup_columns[s]).cast("bigint").alias("pickup_year"))
              .agg(F.count(F.lit(1)).alias("trip_count"))
              .withColumn("service", F.lit(s))
@@ -100,8 +101,7 @@ def trips_per_year(trip_tables: dict[str, DataFrame], pickup_columns: dict[str,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("pickup_year").isNotNull()).select("service", "pickup_year",
-                                                                "trip_count")
+    return out.select("service", "pickup_year", "trip_count")
 
 
 # -- jobs -----------------------------------------------------------------------------------
