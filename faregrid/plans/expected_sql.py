@@ -617,6 +617,29 @@ WHERE file_month <= (SELECT MAX(k) FROM states WHERE e OR u.pickup_datetime > m)
 """
 
 TRIP_FACTS_INCREMENTAL = facts_sql(clean_sql(INCREMENTAL_INCLUDED))
+
+HIGH_WATER_SKIPS_PER_RUN = f"""
+WITH u AS ({UNIFIED_WITH_FILE_MONTH}),
+runs AS (SELECT CAST(range AS DATE) AS k
+         FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)),
+monthly AS (SELECT file_month, COUNT(*) AS n, MAX(pickup_datetime) AS hi FROM u GROUP BY 1),
+states AS (
+  SELECT k,
+         k = DATE '2023-01-01'
+           OR COALESCE((SELECT SUM(n) FROM monthly WHERE file_month < k), 0) = 0 AS e,
+         (SELECT MAX(hi) FROM monthly WHERE file_month < k) AS m
+  FROM runs),
+trips AS (SELECT vendor_id, pickup_datetime, pickup_location_id, service_type,
+                 MIN(file_month) AS first_month
+          FROM u GROUP BY vendor_id, pickup_datetime, pickup_location_id, service_type),
+counted AS (
+  SELECT k, COUNT(*) FILTER (WHERE first_month <= k) AS f,
+         COUNT(*) FILTER (WHERE first_month <= k AND (e OR pickup_datetime > m)) AS l
+  FROM states CROSS JOIN trips GROUP BY k)
+SELECT k AS run_month, CAST(f AS BIGINT) AS fact_rows, CAST(l AS BIGINT) AS loaded_rows,
+       CAST(f - l AS BIGINT) AS skipped_rows
+FROM counted
+"""
 HIGH_WATER_REJECTED_ROWS = f"""
 SELECT * FROM ({FACTS}) f
 WHERE trip_id NOT IN (SELECT trip_id FROM ({TRIP_FACTS_INCREMENTAL}) i)
@@ -798,4 +821,5 @@ def statements() -> dict[str, str]:
         "interval_checks": INTERVAL_CHECKS_WITH_VERDICT,
         "star_schema_tests": STAR_SCHEMA_TESTS,
         "zone_name_changes": ZONE_NAME_CHANGES,
+        "high_water_skips_per_run": HIGH_WATER_SKIPS_PER_RUN,
     }
