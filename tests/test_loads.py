@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from collections import Counter
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -248,3 +249,15 @@ def test_landing_rerun_replaces_months(spark):
     land_files(delivered.where("v = 1"), "yellow", store, "landed")
     got = sorted((r.source_month.isoformat(), r.v) for r in store.read("landed").collect())
     assert got == [("2024-01-01", 1), ("2024-02-01", 3)]
+
+
+def test_upsert_is_idempotent_and_append_is_not(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    batch = spark.createDataFrame([(2, "c"), (3, "d")], "id int, v string")
+    once = upsert(target, batch, ["id"])
+    twice = upsert(once, batch, ["id"])
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
+    store = TableStore.for_run(spark, "test-append")
+    for _ in range(2):
+        store.append(batch, "t")
+    assert store.read("t").count() == 4

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -175,3 +176,18 @@ def test_vendor_names(spark):
     got = {r.vendor_id: r.vendor_name for r in m.vendor_dimension(facts).collect()}
     assert got == {1: "Creative Mobile Technologies", 2: "VeriFone Inc.",
                    4: "Unknown/Other", 6: None}
+
+
+def test_results_do_not_depend_on_partition_count(spark, tiny):
+    from faregrid.plans.model_build import ModelInputs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            facts = ModelInputs.read(spark, tiny).facts()
+            results.append(Counter(map(tuple, m.monthly_zone_revenue(facts).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
