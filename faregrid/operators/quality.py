@@ -14,9 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "model string, test string, column_name string, failures bigint"
-
-
 @dataclass
 class Check:
     """One declared check on one table.
