@@ -47,8 +47,12 @@ def violations(df: DataFrame, check: Check) -> DataFrame:
         return df.join(dup, check.column, "left_semi")
     if check.test == "unique_combination":
         cols = [x.strip() for x in check.column.split(",")]
-        dup = df.groupBy(*cols).count().where(F.col("count") > 1).drop("count")
-        return df.join(dup, [df[x].eqNullSafe(dup[x]) for x in cols], "left_semi")
+        dup = (df.groupBy(*[F.col(x).alias(f"__{x}") for x in cols]).count()
+               .where(F.col("count") > 1).drop("count"))
+        cond = F.lit(True)
+        for x in cols:
+            cond = cond & F.col(x).eqNullSafe(F.col(f"__{x}"))
+        return df.join(dup, cond, "left_semi")
     if check.test == "relationships":
         parent = check.parent.select(F.col(check.parent_column).alias("__parent"))
         return df.where(c.isNotNull()).join(parent, c == F.col("__parent"), "left_anti")

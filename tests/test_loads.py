@@ -261,3 +261,16 @@ def test_upsert_is_idempotent_and_append_is_not(spark):
     for _ in range(2):
         store.append(batch, "t")
     assert store.read("t").count() == 4
+
+
+def test_violation_rows_of_key_checks(spark):
+    from faregrid.operators.quality import violations
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c")],
+                               "id int, s string")
+    combo = violations(df, Check("t", "unique_combination", "id,s"))
+    assert sorted((r.id, r.s) for r in combo.collect() if r.id is not None) == [
+        (1, "a"), (1, "a")]
+    assert combo.count() == 4
+    unique = violations(df, Check("t", "unique", "id"))
+    assert unique.count() == 2
