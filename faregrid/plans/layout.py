@@ -34,10 +34,11 @@ def store_plain_copy(store: TableStore, external: DataFrame) -> DataFrame:
 
 def store_partitioned_copy(store: TableStore, external: DataFrame) -> DataFrame:
     """Copy partitioned by ``dropoff_date`` (NULL when the dropoff time is NULL), ordered by
-    vendor inside each day."""
+    vendor inside each day.  The dropoff time is a further ordering key, so the range
+    partitioning can split even one busy vendor-day across several writer tasks."""
     with_day = external.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
     return store.replace(with_day, "yellow_by_dropoff_day", partition_by=["dropoff_date"],
-                         sort_within=["VendorID"])
+                         sort_within=["VendorID", "tpep_dropoff_datetime"])
 
 
 def vendors_between(partitioned: DataFrame, first: date, last: date) -> DataFrame:
