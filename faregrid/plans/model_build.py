@@ -16,6 +16,7 @@ from faregrid.functions.expressions import is_integer_text
 from faregrid.operators.lookups import bounded_broadcast
 from faregrid.operators.quality import Check, quality_report
 from faregrid.plans import star_schema as m
+from faregrid.plans.steps import StepRunner
 from faregrid.schemas import FACT_CONTRACT, TRIP_KEY
 from faregrid.session import configure
 from faregrid.sources.store import TableStore
@@ -197,21 +198,11 @@ class StarSchema:
 def build_star_schema(spark: SparkSession, inputs: ModelInputs, store: TableStore) -> StarSchema:
     """Runs the model build in dependency order.  A model that fails is recorded and only
     its dependants are skipped; independent models still build."""
-    failed: dict[str, str] = {}
+    steps = StepRunner()
+    run = steps.run
     staged_green = m.stage_green(inputs.green)
     staged_yellow = m.stage_yellow(inputs.yellow)
 
-    def run(name, deps, make):
-        missing = [d for d in deps if d in failed]
-        if missing:
-            failed[name] = f"skipped: {', '.join(missing)} failed"
-            return None
-        try:
-            return make()
-        except Exception as exc:
-            failed[name] = f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-            return None
-
     clean = run("clean_trips", [], lambda: store.replace(
         m.clean_trips(m.unified_trips(staged_green, staged_yellow), inputs.payment_types),
         "clean_trips"))
@@ -224,7 +215,7 @@ def build_star_schema(spark: SparkSession, inputs: ModelInputs, store: TableStor
     revenue = run("monthly_zone_revenue", ["trip_facts"], lambda: store.replace(
         m.monthly_zone_revenue(facts), "monthly_zone_revenue"))
     return StarSchema(store, staged_green, staged_yellow, clean, zones, facts, vendors,
-                      revenue, inputs.payment_types, failed)
+                      revenue, inputs.payment_types, steps.failed)
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:

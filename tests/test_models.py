@@ -191,3 +191,17 @@ def test_results_do_not_depend_on_partition_count(spark, tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_failed_model_stops_only_its_dependants(spark, tiny):
+    from faregrid.plans.model_build import ModelInputs, build_star_schema
+    from faregrid.sources.store import TableStore
+
+    inputs = ModelInputs.read(spark, tiny)
+    # A zone lookup delivered without its key column: the zone dimension cannot build.
+    inputs.zones = inputs.zones.drop("locationid")
+    built = build_star_schema(spark, inputs, TableStore.for_run(spark, "test-build"))
+    assert built.clean is not None and built.clean.count() > 0
+    assert set(built.failed) == {"zone_dimension", "trip_facts", "vendor_dimension",
+                                 "monthly_zone_revenue"}
+    assert built.failed["trip_facts"].startswith("skipped")
