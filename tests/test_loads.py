@@ -274,3 +274,19 @@ def test_violation_rows_of_key_checks(spark):
     assert combo.count() == 4
     unique = violations(df, Check("t", "unique", "id"))
     assert unique.count() == 2
+
+
+def test_month_range_without_a_file_fails(spark, tiny):
+    import pytest
+
+    from faregrid.plans.interval import MissingMonthError, scan_month_range
+    from faregrid.sources.tables import trips
+
+    delivered = {"yellow": trips(spark, tiny, "yellow"), "green": trips(spark, tiny, "green")}
+    rows = scan_month_range(delivered, date(2024, 1, 15), date(2024, 2, 10))
+    months = {r[0] for r in rows.select(F.date_format(
+        F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1), "yyyy-MM"),
+        "yyyy-MM")).distinct().collect()}
+    assert months == {"2024-01", "2024-02"}
+    with pytest.raises(MissingMonthError):
+        scan_month_range(delivered, date(2024, 12, 1), date(2025, 1, 1))
