@@ -764,6 +764,23 @@ WHERE prev_to = valid_from
 """
 
 
+MONTHLY_SERVICE_SUMMARY = f"""
+WITH span AS (
+  SELECT MIN(m) AS lo, MAX(m) AS hi FROM (
+    SELECT {_FILE_MONTH} AS m FROM yellow_tripdata
+    UNION ALL SELECT {_FILE_MONTH} FROM green_tripdata))
+SELECT revenue_month, service_type, CAST(COUNT(*) AS BIGINT) AS trips,
+       SUM(total_amount) AS revenue,
+       CAST(SUM(trip_duration_minutes) AS DOUBLE) / NULLIF(COUNT(trip_duration_minutes), 0)
+         AS avg_duration_minutes,
+       COALESCE(revenue_month < (SELECT lo FROM span) OR revenue_month > (SELECT hi FROM span),
+                TRUE) AS outside_deliveries
+FROM (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month
+      FROM ({FACTS}) f)
+GROUP BY revenue_month, service_type
+"""
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -822,4 +839,5 @@ def statements() -> dict[str, str]:
         "star_schema_tests": STAR_SCHEMA_TESTS,
         "zone_name_changes": ZONE_NAME_CHANGES,
         "high_water_skips_per_run": HIGH_WATER_SKIPS_PER_RUN,
+        "monthly_service_summary": MONTHLY_SERVICE_SUMMARY,
     }

@@ -270,3 +270,24 @@ def star_schema_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise RuntimeError(f"model build failed: {built.failed}")
     tables, checks = star_schema_checks(built)
     return quality_report(tables, checks)
+
+
+def monthly_service_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup month and service from the trip facts;
+    ``outside_deliveries`` flags months outside the span of delivered file months (clock
+    errors such as 2002 or 2098 pickups)."""
+    from faregrid.functions.expressions import file_month, month_start
+    from faregrid.plans.star_schema import mean
+
+    inputs = ModelInputs.read(spark, tables_dir)
+    files = inputs.yellow.select("source_file").unionByName(inputs.green.select("source_file"))
+    span = files.agg(F.min(file_month("source_file")).alias("lo"),
+                     F.max(file_month("source_file")).alias("hi")).first()
+    month = month_start("pickup_datetime")
+    summary = inputs.facts().groupBy(month.alias("revenue_month"), "service_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        mean("trip_duration_minutes").alias("avg_duration_minutes"))
+    outside = ((F.col("revenue_month") < F.lit(span["lo"]))
+               | (F.col("revenue_month") > F.lit(span["hi"])))
+    return summary.withColumn("outside_deliveries", F.coalesce(outside, F.lit(True)))
