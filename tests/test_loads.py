@@ -290,3 +290,21 @@ def test_month_range_without_a_file_fails(spark, tiny):
     assert months == {"2024-01", "2024-02"}
     with pytest.raises(MissingMonthError):
         scan_month_range(delivered, date(2024, 12, 1), date(2025, 1, 1))
+
+
+def test_green_text_codes_never_reject_a_file(spark):
+    header = ("VendorID,lpep_pickup_datetime,lpep_dropoff_datetime,store_and_fwd_flag,"
+              "RatecodeID,PULocationID,DOLocationID,passenger_count,trip_distance,fare_amount,"
+              "extra,mta_tax,tip_amount,tolls_amount,ehail_fee,improvement_surcharge,"
+              "total_amount,payment_type,trip_type,congestion_surcharge")
+    # Made-up green lines: a rate code 'x' and an empty trip type are text, not errors.
+    rows = [("green_tripdata_2022-07_000.csv", 1, header),
+            ("green_tripdata_2022-07_000.csv", 2,
+             "2,2022-07-01 10:00:00,2022-07-01 10:10:00,N,x,5,7,1,1.10,7.00,0,0.5,0,0,,1,"
+             "8.50,1,,0")]
+    lines = spark.createDataFrame(rows, "source_file string, line_number bigint, line string")
+    parsed = parse_lines(lines, "green")
+    v = file_validation(parsed).first()
+    assert v.accepted and v.bad_lines == 0
+    row = parsed.first()
+    assert row.RatecodeID == "x" and row.trip_type is None and row.ehail_fee is None
