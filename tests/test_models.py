@@ -205,3 +205,11 @@ def test_failed_model_stops_only_its_dependants(spark, tiny):
     assert set(built.failed) == {"zone_dimension", "trip_facts", "vendor_dimension",
                                  "monthly_zone_revenue"}
     assert built.failed["trip_facts"].startswith("skipped")
+
+
+def test_contract_check_blocks_a_wrong_fact_schema(spark):
+    from faregrid.plans.model_build import ContractError, check_contract
+
+    wrong = spark.createDataFrame([("t", 1)], "trip_id string, vendor_id int")
+    with pytest.raises(ContractError):
+        check_contract(wrong)
