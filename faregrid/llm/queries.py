@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm import language_id, pii
+from faregrid.llm import language_id, pii, sentencepiece_codec
 from faregrid.llm.exact_dedup import mark_copies
+from faregrid.llm.line_dedup import repeated_lines
+from faregrid.llm.ngram_join import similar_documents
 from faregrid.llm.packing import TOKENIZER, pack
 from faregrid.llm.sharding import hilbert_shards
 from faregrid.llm.vector_search import top_k
@@ -20,6 +22,11 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names, on this machine and on the executors."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document the copy of its text that stays, the one with the largest id."""
     return mark_copies(table(spark, sf_dir, "documents"))
@@ -35,7 +42,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
-    pieces = pack(table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    pieces = pack(table(spark, sf_dir, "documents"), tokenizer_file(TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -84,3 +91,23 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("found.base"), 256).alias("base_sha256"),
                         listed("found.spans").alias("spans"))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word sequences."""
+    return similar_documents(table(spark, sf_dir, "documents"), words=4, percent=85)
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    model = tokenizer_file(sentencepiece_codec.MODEL)
+    ids = table(spark, sf_dir, "documents").select(
+        "doc_id", "text", sentencepiece_codec.encode(F.col("text"), model).alias("token_ids"))
+    restored = sentencepiece_codec.decode(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
+    return ids.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+                      restored.alias("restored"))
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that repeats a similar line of any document, and the line that stays for it."""
+    return repeated_lines(table(spark, sf_dir, "documents"))
