@@ -7,6 +7,7 @@ run in whole-stage code generation, so none of them costs a Python round trip pe
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,6 +112,20 @@ def calendar_date(c: str | Column) -> Column:
     return F.to_date(_col(c))
 
 
+def wall_clock(value: datetime | None) -> Column:
+    """A wall-clock time as a literal.  It goes to Spark as text: a ``datetime`` would be shifted
+    by the time zone of the machine that plans the query."""
+    return F.lit(value.isoformat(sep=" ") if value else None).cast("timestamp_ntz")
+
+
+def in_file_months(first: date, last: date, service: str) -> Column:
+    """Rows delivered in a service's files of the months ``first`` to ``last``, as a plain range
+    on ``source_file`` that the Parquet reader can use."""
+    after = date(last.year + last.month // 12, last.month % 12 + 1, 1)
+    return ((F.col("source_file") >= f"{service}_tripdata_{first:%Y-%m}")
+            & (F.col("source_file") < f"{service}_tripdata_{after:%Y-%m}"))
+
+
 def file_month(name: str | Column) -> Column:
     """First day of the YYYY-MM month named in a delivered file name."""
     ym = F.regexp_extract(_col(name), r"(\d{4}-\d{2})", 1)

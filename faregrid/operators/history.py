@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.lookups import bounded_broadcast
 
 
 def _deliveries(snapshots: DataFrame, date_column: str) -> DataFrame:
@@ -32,7 +31,7 @@ def history_by_time(snapshots: DataFrame, key: str, columns: Sequence[str],
     """One version per key and delivery containing it; ``valid_to`` is the next delivery's
     date (NULL for the last delivery) and ``is_current`` marks open versions."""
     rows = snapshots.select(key, *columns, date_column).distinct()
-    d = bounded_broadcast(_deliveries(snapshots, date_column))
+    d = _deliveries(snapshots, date_column)
     out = rows.join(d, rows[date_column] == d["__date"], "inner")
     return out.select(key, *columns, F.col(date_column).alias("valid_from"),
                       F.col("__next").alias("valid_to"),
@@ -46,8 +45,7 @@ def history_by_column(snapshots: DataFrame, key: str, columns: Sequence[str],
     NULL when the run reaches the last delivery."""
     rows = snapshots.select(key, *columns, date_column).distinct()
     d = _deliveries(snapshots, date_column)
-    dates = bounded_broadcast(d)
-    indexed = rows.join(dates, rows[date_column] == dates["__date"], "inner").drop("__date")
+    indexed = rows.join(d, rows[date_column] == d["__date"], "inner").drop("__date")
     w = Window.partitionBy(key).orderBy("__idx")
     same = F.lit(True)
     for c in columns:
@@ -58,8 +56,7 @@ def history_by_column(snapshots: DataFrame, key: str, columns: Sequence[str],
         "__run", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     versions = runs.groupBy(key, "__run", *columns).agg(
         F.min(date_column).alias("valid_from"), F.max("__idx").alias("__last"))
-    after = bounded_broadcast(d.select((F.col("__idx") - 1).alias("__last"),
-                                       F.col("__date").alias("valid_to")))
+    after = d.select((F.col("__idx") - 1).alias("__last"), F.col("__date").alias("valid_to"))
     out = versions.join(after, "__last", "left")
     return out.select(key, *columns, "valid_from", "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))

@@ -1,8 +1,7 @@
 """Joins of trip rows to small lookups (payment names, zones).
 
-A lookup is broadcast only after its size is checked: a bounded row count means every
-executor can hold it, and the trip side then never shuffles for the join.  A lookup above the
-bound is left to the planner, which falls back to a shuffle join.
+No join carries a hint: Spark broadcasts a lookup whose size in bytes is below its threshold, when
+planning or once the size is known at run time, and shuffles larger ones.
 """
 
 from __future__ import annotations
@@ -12,23 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for any lookup size.
-    """
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``lookup`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-
-
 def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str | Column, lookup_key: str,
                 columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Left join adding ``columns`` ((lookup name, output name) pairs); an unmatched or NULL
@@ -36,7 +18,6 @@ def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str | Column, look
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     right = lookup.select(F.col(lookup_key).alias("__lookup_key"),
                           *[F.col(src).alias(dst) for src, dst in columns])
-    right = bounded_broadcast(right)
     return fact.join(right, key == F.col("__lookup_key"), "left").drop("__lookup_key")
 
 
@@ -57,12 +38,10 @@ def join_dimension_roles(fact: DataFrame, dimension: DataFrame, key: str,
     every dimension column.  Unmatched or NULL keys give NULLs.
     """
     dim = dimension.select(key, *columns)
-    hint = fits_broadcast(dim)
     out = fact
     for fact_key, prefix in roles:
         right = dim.select(F.col(key).alias(f"__{prefix}_key"),
                            *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
-        right = F.broadcast(right) if hint else right
         out = (out.join(right, F.col(fact_key) == F.col(f"__{prefix}_key"), "left")
                .drop(f"__{prefix}_key"))
     return out

@@ -32,6 +32,8 @@ class Check:
 
 def violations(df: DataFrame, check: Check) -> DataFrame:
     """The violating rows of one check (for inspection; the report only counts them)."""
+    if check.test == "row_count_greater_than_zero":
+        return df.limit(0)  # an empty table has no row to show
     c = F.col(check.column) if check.test != "unique_combination" else None
     if check.test == "not_null":
         return df.where(c.isNull())

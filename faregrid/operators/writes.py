@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.functions.expressions import wall_clock
+from faregrid.session import cut_lineage
 from faregrid.sources.store import TableStore
 
 
@@ -42,19 +44,22 @@ def after_high_water(batch: DataFrame, column: str, high_water) -> DataFrame:
     """Rows strictly later than ``high_water``; all rows when there is none (first run)."""
     if high_water is None:
         return batch
-    return batch.where(F.col(column) > F.lit(high_water))
+    return batch.where(F.col(column) > _bound(high_water))
+
+
+def _bound(value) -> Column:
+    return wall_clock(value) if isinstance(value, datetime) else F.lit(value)
 
 
 def time_range(column: str, start: datetime, end: datetime):
     """Half-open [start, end) predicate on a wall-clock column."""
-    return ((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+    return (F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end))
 
 
 def replace_range(target: DataFrame, batch: DataFrame, column: str, start, end) -> DataFrame:
     """Target rows outside [start, end) (or with a NULL ``column``), plus the batch."""
     c = F.col(column)
-    outside = c.isNull() | (c < F.lit(start)) | (c >= F.lit(end))
+    outside = c.isNull() | (c < _bound(start)) | (c >= _bound(end))
     return target.where(outside).unionByName(batch, allowMissingColumns=True)
 
 
@@ -105,14 +110,14 @@ def replace_interval(store: TableStore, name: str, batch: DataFrame, column: str
     touched = ((F.col(day_column) >= F.lit(start.date()))
                & (F.col(day_column) <= F.lit(last_day)))
     kept = current.where(touched & ~time_range(column, start, end))
-    new_days = kept.unionByName(batch.select(*current.columns))
+    new_days = cut_lineage(kept.unionByName(batch.select(*current.columns)))
     # Both day sets are bounded by the interval's length in days.
     old_day_set = {r[0] for r in current.where(touched).select(day_column).distinct()
                    .collect()}
     new_day_set = {r[0] for r in new_days.select(day_column).distinct().collect()}
     if old_day_set <= new_day_set:
         if new_day_set:
-            store.overwrite_partitions(new_days, name)
+            store.overwrite_partitions(new_days, name, materialize=False)
         return
     untouched = current.where(~touched | F.col(day_column).isNull())
     store.replace(untouched.unionByName(new_days), name, partition_by=[day_column])

@@ -5,11 +5,12 @@ and landing files into a month-partitioned store with a per-month completeness m
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.functions.expressions import file_month, file_service
+from faregrid.functions.expressions import file_month, file_service, in_file_months
 from faregrid.schemas import PICKUP_COLUMN
 from faregrid.session import configure
 from faregrid.sources.store import TableStore
@@ -125,9 +126,8 @@ def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = {}
     for service in ("yellow", "green", "fhv"):
         delivered = trips(spark, tables_dir, service)
-        in_range = delivered.where(
-            (file_month("source_file") >= F.lit(f"{first}-01").cast("date"))
-            & (file_month("source_file") <= F.lit(f"{last}-01").cast("date")))
+        in_range = delivered.where(in_file_months(date.fromisoformat(f"{first}-01"),
+                                                  date.fromisoformat(f"{last}-01"), service))
         land_files(in_range, service, store, f"landed_{service}")
         sources[service] = in_range
     landed = {s: store.read(f"landed_{s}") for s in sources}

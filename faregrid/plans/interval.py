@@ -8,13 +8,15 @@ touching other days.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.functions.expressions import calendar_date, file_month, strict_integer
+from faregrid.functions.expressions import (calendar_date, file_month, in_file_months,
+                                            month_start, strict_integer)
 from faregrid.operators.dedup import keep_first
 from faregrid.operators.lookups import join_lookup
 from faregrid.operators.quality import Check, quality_report
@@ -27,6 +29,8 @@ from faregrid.session import configure
 from faregrid.sources.store import TableStore
 from faregrid.sources.tables import read_table, trips
 
+LOG = logging.getLogger("faregrid.interval")
+
 RAW_TABLE = "ingested_trips"
 STAGING_TABLE = "interval_trips_staging"
 REPORT_TABLE = "daily_payment_report"
@@ -60,8 +64,7 @@ def scan_month_range(delivered: dict[str, DataFrame], start: date, end: date) ->
     first, last = month_span(start, end)
     parts = []
     for service, df in delivered.items():
-        fm = file_month("source_file")
-        rows = df.where((fm >= F.lit(first)) & (fm <= F.lit(last)))
+        rows = df.where(in_file_months(first, last, service))
         parts.append(rows.withColumns({
             "taxi_type": F.regexp_extract("source_file", r"^([a-z]+)_tripdata", 1),
             "pickup_datetime": F.col(PICKUP_COLUMN[service]),
@@ -91,9 +94,12 @@ def _months(first: date, last: date) -> list[date]:
 
 def ingest_months(spark: SparkSession, tables_dir: str, store: TableStore, start: date,
                   end: date, services: Sequence[str] = ("yellow", "green")) -> None:
-    """Appends the range's rows of every listed service to the raw table."""
+    """Appends the range's rows of every listed service to the raw table, which is partitioned by
+    pickup month."""
     delivered = {s: trips(spark, tables_dir, s) for s in services}
-    append_rows(store, RAW_TABLE, scan_month_range(delivered, start, end))
+    rows = scan_month_range(delivered, start, end)
+    append_rows(store, RAW_TABLE, rows.withColumn("pickup_month", month_start("pickup_datetime")),
+                ["pickup_month"])
 
 
 def ingested_view(raw: DataFrame) -> DataFrame:
@@ -132,14 +138,16 @@ def daily_report(staged: DataFrame, first_day: date, end_day: date) -> DataFrame
 
 def restage(store: TableStore, payments: DataFrame, start: datetime, end: datetime) -> None:
     """Recomputes staging for [start, end) from the raw table and replaces that interval."""
-    staged = stage_interval(store.read(RAW_TABLE), payments, start, end)
+    months = F.col("pickup_month").between(start.date().replace(day=1), end.date())
+    staged = stage_interval(store.read(RAW_TABLE).where(months), payments, start, end)
     replace_interval(store, STAGING_TABLE, staged, "pickup_datetime", start, end,
                      "pickup_day")
 
 
 def rereport(store: TableStore, start: datetime, end: datetime) -> None:
     """Recomputes the daily report for the interval's whole days and replaces them."""
-    report = daily_report(store.read(STAGING_TABLE), start.date(), end.date())
+    days = (F.col("pickup_day") >= start.date()) & (F.col("pickup_day") < end.date())
+    report = daily_report(store.read(STAGING_TABLE).where(days), start.date(), end.date())
     replace_interval(store, REPORT_TABLE, report, "trip_date", start, end, "report_day")
 
 
@@ -165,6 +173,13 @@ def interval_checks_of(store: TableStore) -> DataFrame:
     return quality_report(tables, checks, model_column="asset")
 
 
+def log_failures(report: DataFrame) -> None:
+    """Logs each failing check of a report (one row for each check)."""
+    for check in report.where("NOT passed").collect():
+        LOG.warning("%s: %s(%s) fails for %d row(s)", check["asset"], check["test"],
+                    check["column_name"] or "", check["failures"])
+
+
 # -- the run --------------------------------------------------------------------------------
 
 START = datetime(2024, 1, 1)
@@ -185,7 +200,7 @@ def run_interval_job(spark: SparkSession, tables_dir: str, store: TableStore,
     steps.run("staging", ["payment_lookup", "ingestion"],
               lambda: restage(store, store.read(SEED_TABLE), start, end))
     steps.run("report", ["staging"], lambda: rereport(store, start, end))
-    steps.run("checks", ["report"], lambda: interval_checks_of(store).collect())
+    steps.run("checks", ["report"], lambda: log_failures(interval_checks_of(store)))
     return steps
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.functions.expressions import is_integer_text
-from faregrid.operators.lookups import bounded_broadcast
 from faregrid.operators.quality import Check, quality_report
 from faregrid.plans import star_schema as m
 from faregrid.plans.steps import StepRunner
@@ -161,7 +160,7 @@ def fact_zone_relationship_violations(spark: SparkSession, tables_dir: str) -> D
             F.struct(F.lit("dropoff").alias("role"),
                      F.col("dropoff_location_id").alias("location_id")))).alias("r"),
     ).select("trip_id", "r.role", "r.location_id").where(F.col("location_id").isNotNull())
-    return roles.join(bounded_broadcast(zone_ids),
+    return roles.join(zone_ids,
                       F.col("location_id") == F.col("__zone"), "left_anti")
 
 
@@ -181,11 +180,13 @@ def green_safe_cast_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class StarSchema:
-    """Tables of one build: staging views stay lazy, the rest are stored."""
+    """Tables of one build: the rest are stored, staging stays lazy, also as the session's views
+    ``stage_green_trips``, ``stage_yellow_trips`` and ``stage_fhv_trips``."""
 
     store: TableStore
     stage_green: DataFrame
     stage_yellow: DataFrame
+    stage_fhv: DataFrame
     clean: DataFrame
     zones: DataFrame
     facts: DataFrame
@@ -202,6 +203,10 @@ def build_star_schema(spark: SparkSession, inputs: ModelInputs, store: TableStor
     run = steps.run
     staged_green = m.stage_green(inputs.green)
     staged_yellow = m.stage_yellow(inputs.yellow)
+    staged_fhv = m.stage_fhv(inputs.fhv)
+    for name, view in (("stage_green_trips", staged_green), ("stage_yellow_trips", staged_yellow),
+                       ("stage_fhv_trips", staged_fhv)):
+        view.createOrReplaceTempView(name)
 
     clean = run("clean_trips", [], lambda: store.replace(
         m.clean_trips(m.unified_trips(staged_green, staged_yellow), inputs.payment_types),
@@ -214,7 +219,7 @@ def build_star_schema(spark: SparkSession, inputs: ModelInputs, store: TableStor
         m.vendor_dimension(facts), "vendor_dimension"))
     revenue = run("monthly_zone_revenue", ["trip_facts"], lambda: store.replace(
         m.monthly_zone_revenue(facts), "monthly_zone_revenue"))
-    return StarSchema(store, staged_green, staged_yellow, clean, zones, facts, vendors,
+    return StarSchema(store, staged_green, staged_yellow, staged_fhv, clean, zones, facts, vendors,
                       revenue, inputs.payment_types, steps.failed)
 
 

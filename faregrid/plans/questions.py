@@ -13,7 +13,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregrid.functions.expressions import calendar_date
+from faregrid.functions.expressions import calendar_date, wall_clock
 from faregrid.operators.lookups import join_lookup
 from faregrid.schemas import MONEY
 from faregrid.session import configure
@@ -30,8 +30,7 @@ def month_bounds(month: str) -> tuple[datetime, datetime]:
 
 def in_range(column: str, start: datetime, end: datetime):
     """Half-open time range predicate, pushed to the scan as two bounds."""
-    return ((F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col(column) < F.lit(end).cast("timestamp_ntz")))
+    return (F.col(column) >= wall_clock(start)) & (F.col(column) < wall_clock(end))
 
 
 def short_trips(green: DataFrame, month: str, max_miles: float = 1.0) -> DataFrame:
@@ -92,9 +91,9 @@ def dropoff_tip_ranking(green: DataFrame, zones: DataFrame, month: str,
 
 
 def trips_per_year(trip_tables: dict[str, DataFrame], pickup_columns: dict[str, str]) -> DataFrame:
-    """Delivered rows per service and pickup calendar year; rows without a pickup time
-    form a group of their own (NULL year), so every delivered row is counted."""
-    parts = [df.groupBy(F.year(pickup_columns[s]).cast("bigint").alias("pickup_year"))
+    """Delivered rows per service and pickup calendar year.  Rows without a pickup time belong
+    to no year and are not counted."""
+    parts = [df.where(F.col(pickup_columns[s]).isNotNull()).groupBy(F.year(pickup_columns[s]).cast("bigint").alias("pickup_year"))
              .agg(F.count(F.lit(1)).alias("trip_count"))
              .withColumn("service", F.lit(s))
              for s, df in trip_tables.items()]

@@ -15,7 +15,7 @@ from faregrid.operators.writes import delete_insert, upsert
 from faregrid.plans import star_schema as m
 from faregrid.plans.model_build import ModelInputs
 from faregrid.schemas import CLEAN_COLUMNS, YELLOW_CSV_COLUMNS
-from faregrid.session import configure
+from faregrid.session import configure, cut_lineage
 from faregrid.sources.store import TableStore
 from faregrid.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def merge_trips(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     Only the months the batch touches are rewritten: their stored rows minus the batch's
     trip ids, plus the batch.  A trip id fixes the pickup time, so no trip changes month.
     """
-    batch = batch.withColumn("pickup_month", month_start("pickup_datetime"))
+    batch = cut_lineage(batch.withColumn("pickup_month", month_start("pickup_datetime")))
     months = batch.select("pickup_month").distinct()
     stored = store.read(name)
     affected = stored.join(months, stored["pickup_month"].eqNullSafe(months["pickup_month"]),

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 class StepRunner:
     def __init__(self):
         self.results: dict[str, object] = {}
-        self.failed: dict[str, str] = {}
+        self.failed: dict[str, Exception | str] = {}
 
     def run(self, name: str, deps: Sequence[str], make: Callable[[], object]):
         """Runs ``make`` unless a dependency failed; returns its result or None."""
@@ -20,13 +20,13 @@ class StepRunner:
         try:
             self.results[name] = make()
         except Exception as exc:
-            first = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
-            self.failed[name] = f"{type(exc).__name__}: {first[:300]}"
+            self.failed[name] = exc
             return None
         return self.results[name]
 
     def require(self, name: str):
         """The result of a step that must have succeeded."""
         if name in self.failed:
-            raise RuntimeError(f"step {name} did not complete: {self.failed}")
+            cause = next((x for x in self.failed.values() if isinstance(x, Exception)), None)
+            raise RuntimeError(f"step {name} did not complete: {self.failed}") from cause
         return self.results[name]

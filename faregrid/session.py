@@ -20,8 +20,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Small inputs still spread over every core; large inputs split by size as usual.
-    "spark.sql.files.openCostInBytes": "1048576",
 }
 
 

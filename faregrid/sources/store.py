@@ -1,16 +1,18 @@
 """A folder of named Parquet tables, the storage every loading job writes to.
 
-Tables are plain Parquet folders, optionally partitioned.  Nothing is ever deleted: a
-replacement that cannot be expressed as a partition overwrite writes a new version folder and
-moves the table's pointer to it, so a reader of the old version is never disturbed and a
-failed write leaves the previous version current.
+Tables are plain Parquet folders, optionally partitioned.  A replacement writes a new version
+folder and then moves the table's pointer to it, so readers of the old version are not disturbed
+and a write that is killed leaves the previous version current; its remains are never reused.
+Appends and partition overwrites change the current version in place.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fresh = fresh
+        self._numbers: dict[str, int] = {}
         self._current: dict[str, str] = {}
         self._partitions: dict[str, list[str]] = {}
         self._schemas: dict[str, T.StructType] = {}
@@ -48,11 +51,14 @@ class TableStore:
             return None
         try:
             rows = self.spark.read.text(self._pointer(name)).collect()
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         if not rows:
             return None
-        version, parts, schema = max(r.value for r in rows).split("\t")
+        number, version, parts, schema = max(r.value for r in rows).split("\t")
+        self._numbers[name] = int(number)
         self._current[name] = f"{self.root}/{name}/{version}"
         self._partitions[name] = [p for p in parts.split(",") if p]
         self._schemas[name] = T.StructType.fromJson(json.loads(schema))
@@ -65,33 +71,33 @@ class TableStore:
         self.location(name)
         return list(self._partitions.get(name, []))
 
-    def _next_version(self, name: str) -> str:
-        loc = self.location(name)
-        n = 1 if loc is None else int(loc.rsplit("/v", 1)[1]) + 1
-        return f"v{n:06d}"
-
     def _commit(self, name: str, version: str, partition_by: Sequence[str],
                 schema: T.StructType) -> None:
+        """Makes a version current, with its partition columns and schema."""
+        number = self._numbers.get(name, 0) + 1
         if not self.fresh:
             # A store other runs may open records its current versions in the folder; a
             # store made for one run keeps them in memory only.
-            line = f"{version}\t{','.join(partition_by)}\t{schema.json()}"
+            line = f"{number:012d}\t{version}\t{','.join(partition_by)}\t{schema.json()}"
             (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
              .write.mode("append").text(self._pointer(name)))
+        self._numbers[name] = number
         self._current[name] = f"{self.root}/{name}/{version}"
         self._partitions[name] = list(partition_by)
         self._schemas[name] = schema
 
     def _widen(self, name: str, df: DataFrame) -> None:
-        """Adds columns ``df`` brings that the table's schema lacks."""
+        """Adds columns ``df`` brings that the table's schema lacks.  This comes before the rows
+        are written: files without a column read it as NULL, but a column that the schema lacks
+        would be lost to other readers."""
         known = self._schemas[name]
         names = {f.name.lower() for f in known.fields}
-        parts = set(self._partitions.get(name, []))
-        fields = [f for f in known.fields if f.name not in parts]
-        fields += [f for f in df.schema.fields
-                   if f.name.lower() not in names and f.name not in parts]
-        fields += [f for f in known.fields if f.name in parts]
-        self._schemas[name] = T.StructType(fields)
+        new = [f for f in df.schema.fields if f.name.lower() not in names]
+        if new:
+            parts = self._partitions[name]
+            schema = T.StructType([*(f for f in known.fields if f.name not in parts), *new,
+                                   *(f for f in known.fields if f.name in parts)])
+            self._commit(name, self._current[name].rsplit("/", 1)[1], parts, schema)
 
     # -- reads -------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -110,7 +116,8 @@ class TableStore:
         back.  ``df`` may read the table itself: the old version stays in place."""
         if comments:
             df = with_comments(df, comments)
-        version = self._next_version(name)
+        self.location(name)
+        version = f"v-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{version}"
         out = df
         if sort_within:
@@ -142,11 +149,11 @@ class TableStore:
             self.replace(df, name, partition_by)
             return
         parts = self.partition_columns(name)
+        self._widen(name, df)
         writer = (rebalanced(df, parts) if parts else df).write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.location(name))
-        self._widen(name, df)
 
     def overwrite_partitions(self, df: DataFrame, name: str, materialize: bool = True) -> None:
         """Replaces exactly the partitions that ``df`` holds rows for, leaving all others.
@@ -157,10 +164,10 @@ class TableStore:
         if not parts:
             raise ValueError(f"table {name!r} is not partitioned")
         staged = cut_lineage(df) if materialize else df
+        self._widen(name, df)
         (rebalanced(staged, parts).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.location(name)))
-        self._widen(name, df)
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

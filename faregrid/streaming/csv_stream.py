@@ -10,12 +10,13 @@ partitions, so a replayed batch rewrites the same rows instead of adding them tw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.functions.expressions import base_file_name
-from faregrid.plans.csv_loads import backfill_rows
+from faregrid.plans.csv_loads import backfill_rows, file_summaries, on_days
 from faregrid.schemas import MASTER_DESCRIPTIONS
+from faregrid.session import cut_lineage
 from faregrid.sources.csv import file_validation, master_columns, parse_lines
 from faregrid.sources.store import TableStore, with_comments
 
@@ -33,14 +34,15 @@ def _write_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -
 def process_batch(store: TableStore, master: str, rejected: str, lines: DataFrame,
                   batch_id: int, service: str) -> None:
     """Merges one micro-batch of landed lines into the master."""
-    parsed = parse_lines(lines, service)
+    parsed = cut_lineage(parse_lines(lines, service))
+    days = {day for file in file_summaries(parsed, service).collect() for day in file["match_days"]}
     verdicts = file_validation(parsed).where(~F.col("accepted")).select(
         "source_file", F.concat(F.col("bad_lines").cast("string"),
                                 F.lit(" line(s) hold a value that does not convert"))
         .alias("reason"), F.lit(batch_id).cast("bigint").alias("load_batch"))
-    candidates = backfill_rows(lines, service)
+    candidates = backfill_rows(parsed, service)
     if store.exists(master):
-        others = store.read(master).where(F.col("load_batch") != batch_id)
+        others = on_days(days)(store.read(master)).where(F.col("load_batch") != batch_id)
         candidates = candidates.join(others.select("unique_row_id"), "unique_row_id",
                                      "left_anti")
     _write_batch(store, master, with_comments(candidates, MASTER_DESCRIPTIONS), batch_id)
@@ -54,14 +56,20 @@ def process_batch(store: TableStore, master: str, rejected: str, lines: DataFram
 def ingest_new_files(spark: SparkSession, landing_dir: str, store: TableStore,
                      checkpoint_dir: str, service: str = "yellow",
                      master: str = "master", rejected: str = "rejected_files",
-                     files_per_batch: int | None = None) -> None:
+                     files_per_batch: int | None = None,
+                     file_name: Column | None = None) -> None:
     """Processes every file that landed since the last run, then stops (available-now
-    trigger); calling it again later picks up only newer files."""
+    trigger); calling it again later picks up only newer files.
+
+    ``file_name`` tells which monthly file a line belongs to, by default the one it is read from.
+    """
+    if file_name is None:
+        file_name = base_file_name(F.col("_metadata.file_name"))
     reader = spark.readStream.format("text").schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.load(landing_dir).select(
-        base_file_name(F.col("_metadata.file_name")).alias("source_file"),
+        file_name.alias("source_file"),
         F.lit(None).cast("bigint").alias("line_number"), F.col("value").alias("line"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

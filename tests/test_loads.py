@@ -76,7 +76,7 @@ def test_backfill_equals_file_by_file_loads(spark):
     results = load_files_one_by_one(spark, lines, "yellow", store, "master")
     assert [r.rejected for r in results] == [False, False, True, False]
     one_by_one = sorted(tuple(r) for r in stored_master(store, "master", "yellow").collect())
-    in_one_job = sorted(tuple(r) for r in backfill_rows(lines, "yellow")
+    in_one_job = sorted(tuple(r) for r in backfill_rows(parse_lines(lines, "yellow"), "yellow")
                         .drop("pickup_date").collect())
     assert one_by_one == in_one_job
     # Repeats inside the first file stay; the later copies do not; a rerun adds nothing.

@@ -55,3 +55,15 @@ def test_no_python_evaluation(spark, tiny, job):
     text = plan(job(spark, tiny))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in text
+
+
+def test_month_range_pushed_to_scan(spark, tiny):
+    from datetime import date
+
+    from faregrid.plans.interval import scan_month_range
+    from faregrid.sources.tables import trips
+
+    rows = scan_month_range({"yellow": trips(spark, tiny, "yellow")}, date(2024, 1, 1), date(2024, 2, 1))
+    text = plan(rows)
+    assert "GreaterThanOrEqual(source_file,yellow_tripdata_2024-01)" in text
+    assert "LessThan(source_file,yellow_tripdata_2024-03)" in text
