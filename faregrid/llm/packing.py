@@ -8,6 +8,7 @@ token ids with a running count, the second adds up the partitions' totals, one n
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ END_OF_DOCUMENT = 2
 LENGTH = 4096
 KNOWN_WORDS = 1_000_000
 CALL_WORDS = 20_000
+# A stop or comma that the tokenizer may join with what stands before it.
+JOINED_STOP = re.compile(rb"[^a-z][.,] ")
 
 
 class WordTokenizer:
@@ -43,7 +46,12 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # On bytes, lower() changes A-Z alone and split() cuts at ASCII white space alone; the
         # tokenizer sees to all other letters and spaces.
-        split = [text.encode().lower().split() for text in texts]
+        split = []
+        for text in texts:
+            data = text.encode().lower()
+            if not JOINED_STOP.search(data):  # then words are known with and without a stop
+                data = data.replace(b". ", b" . ").replace(b", ", b" , ")
+            split.append(data.split())
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         unknown = list(set().union(*split).difference(self.known))
