@@ -53,19 +53,25 @@ class LanguageModel:
         return present.astype("float32") @ self.weights / size
 
 
-def train(present: np.ndarray, languages: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE,
+def _unit(bits: np.ndarray) -> np.ndarray:
+    """Presence vectors of length 1 from rows of packed bits."""
+    present = np.unpackbits(bits, axis=1).astype("float32")
+    return present / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+
+
+def train(bits: np.ndarray, languages: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE,
           ridge: float = RIDGE) -> LanguageModel:
     """Kernel ridge regression, one against the rest, on the first ``landmarks`` texts of each
-    language as landmarks."""
+    language as landmarks.  ``bits`` has a row of packed presence bits for each text."""
     names = sorted(set(languages))
     labels = np.array([names.index(x) for x in languages])
     chosen = np.concatenate([np.flatnonzero(labels == i)[:landmarks] for i in range(len(names))])
-    unit = present / np.sqrt(np.maximum(present.sum(1), 1))[:, None]
-    kernel = unit @ unit[chosen].T
+    marks = _unit(bits[chosen])
+    kernel = np.concatenate([_unit(bits[at:at + BATCH]) @ marks.T for at in range(0, len(bits), BATCH)])
     inner = kernel[chosen] + 1e-8 * np.eye(len(chosen))
-    alpha = np.linalg.solve(kernel.T @ kernel + ridge * len(unit) * inner,
+    alpha = np.linalg.solve(kernel.T @ kernel + ridge * len(bits) * inner,
                             kernel.T @ np.eye(len(names))[labels])
-    return LanguageModel(names, (unit[chosen].T @ alpha).astype("float32"))
+    return LanguageModel(names, marks.T @ alpha.astype("float32"))
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -90,8 +96,8 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     if not rows:
         return None
     rows.sort(key=lambda row: (row.lang, row.key, row.bits))
-    present = np.unpackbits(np.frombuffer(b"".join(row.bits for row in rows), "uint8"))
-    return train(present.reshape(len(rows), BUCKETS).astype("float32"), [row.lang for row in rows])
+    bits = np.frombuffer(b"".join(row.bits for row in rows), "uint8").reshape(len(rows), -1)
+    return train(bits, [row.lang for row in rows])
 
 
 def predict(text: Column, model: LanguageModel | None) -> Column:
