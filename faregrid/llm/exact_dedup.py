@@ -53,7 +53,8 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     key and text of another is kept once; rows without a key are dropped only as copies of a row
     that has one."""
     marked = mark_copies(docs, key, text)
-    kept = marked.filter(F.coalesce("kept", F.col("keep_id").isNull())).select(
-        F.col(key).alias("_kept_key")).distinct()
-    return (docs.join(kept, docs[key].eqNullSafe(kept["_kept_key"]), "left_semi")
-            .dropDuplicates([key, text]))
+    # One key column for the join and for repeated rows, so that texts move only once for both.
+    name = F.coalesce(F.col(key).cast("string"), F.lit(""))
+    kept = marked.filter(F.coalesce("kept", F.col("keep_id").isNull())).select(name.alias("_name")).distinct()
+    return (docs.withColumn("_name", name).join(kept, "_name", "left_semi")
+            .dropDuplicates(["_name", text]).select(docs.columns))

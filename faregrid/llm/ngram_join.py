@@ -213,35 +213,37 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     parts = connected_components(links)
 
     # Lists that still hold several components, by blocks of equal size and position.
-    place = (sets.select("id", "n", F.posexplode("first").alias("position", "gram")))
-    open_lists = (lists.join(parts.withColumnRenamed("node", "id"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-    several = open_lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.count("*").alias("rows")).filter("low < high AND rows > 2")
-    open_lists = stored(open_lists.join(several.select("gram"), "gram").join(place, ["id", "gram"]), "open")
-    blocks = open_lists.select("gram", "n", "position").distinct()
+    named = (lists.join(parts.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    several = (named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("rows")).filter("low < high AND rows > 2"))
+    known = led.select(F.col("a").alias("id"), F.col("b").alias("leader"), "common", F.col("n_b").alias("n_leader"))
+    entries = stored(named.filter("id <> leader").join(several.select("gram"), "gram")
+                     .join(sets.select("id", "n", "first"), "id").join(known, ["id", "leader"], "left")
+                     .withColumn("position", F.array_position("first", F.col("gram")) - 1)
+                     .drop("leader"), "open")
+    blocks = entries.select("gram", "n", "position").distinct()
     least = F.ceil(F.lit(percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     rest = F.least(F.col("n_a") - F.col("position_a"), F.col("n_b") - F.col("position_b"))
     near = (blocks.toDF("gram", "n_a", "position_a").join(blocks.toDF("gram", "n_b", "position_b"), "gram")
             .filter(_linked(F.least("n_a", "n_b"), percent) & (rest >= least)))
-    left = open_lists.select("gram", "leader", F.col("n").alias("n_a"), F.col("position").alias("position_a"),
-                             F.col("id").alias("a"), F.col("component").alias("component_a"))
-    right = open_lists.select("gram", F.col("n").alias("n_b"), F.col("position").alias("position_b"),
-                              F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = (left.join(near, ["gram", "n_a", "position_a"]).join(right, ["gram", "n_b", "position_b"])
-             .filter("a > b AND component_a <> component_b AND a <> leader AND b <> leader")
-             .groupBy("a", "b").agg(F.min("leader").alias("leader")))
-    pairs = possible(pairs)
+    left, right = (entries.select("gram", "n_leader", F.col("id").alias(side), *(
+        F.col(name).alias(f"{name}_{side}") for name in ("n", "position", "component", "common", "first")))
+        for side in "ab")
 
     # What both share with their leader bounds what they share with each other.
-    known = led.select(F.col("a").alias("id"), F.col("b").alias("leader"), "common", F.col("n_b").alias("n"))
-    pairs = (pairs.join(known.toDF("a", "leader", "common_a", "n"), ["a", "leader"], "left")
-             .join(known.toDF("b", "leader", "common_b", "n_too"), ["b", "leader"], "left"))
     most = F.least("common_a", "common_b") + F.least(F.col("n_a") - F.col("common_a"),
                                                      F.col("n_b") - F.col("common_b"))
-    sure = F.col("common_a") + F.col("common_b") - F.col("n")
-    pairs = stored(pairs.withColumn("derived", F.coalesce(_linked(sure, percent), F.lit(False)))
-                   .filter(F.coalesce(_linked(most, percent), F.lit(True))), "pairs")
+    sure = F.col("common_a") + F.col("common_b") - F.col("n_leader")
+    # Each pair is made in one list only, that of the first n-gram both share in the index's order,
+    # for which sizes and positions give their bound.
+    pairs = (left.join(near, ["gram", "n_a", "position_a"])
+             .join(right.drop("n_leader"), ["gram", "n_b", "position_b"])
+             .filter("a > b AND component_a <> component_b")
+             .filter(F.coalesce(_linked(most, percent), F.lit(True)))
+             .filter(F.get(F.array_intersect("first_a", "first_b"), 0) == F.col("gram"))
+             .select("a", "b", F.coalesce(_linked(sure, percent), F.lit(False)).alias("derived")))
+    pairs = stored(possible(pairs), "pairs")
     counted = pairs.filter("NOT derived")
     counted = (counted.join(_overlaps(counted, docs, words), ["a", "b"])
                .filter(_linked(F.col("common"), percent)).select("a", "b"))
