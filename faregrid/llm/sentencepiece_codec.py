@@ -21,7 +21,7 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 KNOWN_WORDS = 500_000
-INDEX_CHARACTERS = 1 << 20
+INDEX_CHARACTERS = 1 << 18
 NEVER = np.iinfo("int64").max
 
 
@@ -37,6 +37,9 @@ class PieceCodec:
         if any(SPACE in self.texts[i].lstrip(SPACE) for i in plain):
             raise ValueError("pieces that span several words are not supported")
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
+        self.spelt = [text.replace(SPACE, " ").encode() for text in self.texts]
+        for value, i in self.bytes.items():
+            self.spelt[i] = bytes([value])
         self.unknown = model.unk_id()
         self.dummy = model.encode("a", out_type=str)[0].startswith(SPACE)
         self.ids = {self.texts[i]: i for i in plain}
@@ -55,12 +58,15 @@ class PieceCodec:
             self.whole[i] = self._derive(i)
         letters = sorted({c for i in plain for c in self.texts[i]})
         self.codes = {c: bytes([1 + n // 254, 1 + n % 254]) for n, c in enumerate(letters)}
+        self.table = np.full(0x110000, 0xFEFE, ">u2")
+        self.table[list(map(ord, letters))] = [int.from_bytes(self.codes[c]) for c in letters]
         width = 2 * self.longest
         usable = sorted(np.flatnonzero(self.whole), key=lambda i: self._code(self.texts[i]))
         self.usable = np.array(usable)
         keys = [self._code(self.texts[i]) for i in usable]
         self.low = np.array(keys, f"S{width}")
         self.high = np.array([key.ljust(width, b"\xff") for key in keys], f"S{width}")
+        self.lengths = np.array([len(text) for text in self.texts])
         self.known: dict[str, bytes] = {}
 
     def _code(self, text: str) -> bytes:
@@ -108,25 +114,28 @@ class PieceCodec:
     def _learn(self, words: list[str]) -> None:
         lengths = np.array([len(word) for word in words])
         starts = np.cumsum(lengths + 1) - lengths - 1
-        data = b"\0\0".join(map(self._code, words)) + bytes(2 * self.longest + 2)
-        pairs = np.frombuffer(data, "u1").reshape(-1, 2)
         size = int(starts[-1] + lengths[-1])
+        text = "\0".join(words) + "\0" * (self.longest + 1)
+        codes = self.table[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
+        codes[starts + lengths] = 0  # between words
+        codes[size:] = 0
+        pairs = codes.view("u1").reshape(-1, 2)
         windows = np.lib.stride_tricks.sliding_window_view(pairs, self.longest, axis=0)[:size]
         suffixes = windows.transpose(0, 2, 1).reshape(size, -1).view(f"S{2 * self.longest}").ravel()
-        order = np.argsort(suffixes, kind="stable")
+        # Sorted as numbers of eight bytes, which is faster than as strings and gives the same order.
+        order = np.lexsort(suffixes.view(">u8").reshape(size, -1).T[::-1].astype("uint64"))
         suffixes = suffixes[order]
         low, high = np.searchsorted(suffixes, self.low), np.searchsorted(suffixes, self.high, "right")
         counts = high - low
         piece = np.repeat(self.usable, counts)
         start = order[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
         word = np.searchsorted(starts, start, "right") - 1
-        piece_lengths = np.array([len(text) for text in self.texts])
         # A character outside the vocabulary is an edge of its own, spelt in bytes later.
         odd = np.flatnonzero((pairs[:size] == 254).all(1))
         piece = np.concatenate([piece, np.full(len(odd), -1)])
         start = np.concatenate([start, odd])
         word = np.concatenate([word, np.searchsorted(starts, odd, "right") - 1])
-        end = start + np.where(piece < 0, 1, piece_lengths[piece])
+        end = start + np.where(piece < 0, 1, self.lengths[piece])
         level = end - starts[word]
         by_end = np.argsort(level, kind="stable")
         piece, start, end = piece[by_end], start[by_end], end[by_end]
@@ -141,17 +150,30 @@ class PieceCodec:
             check = np.flatnonzero(~good & (before >= 0))
             good[check] = self._stay_apart(before[check], p[check])
             last[e[good]], back[e[good]] = p[good], s[good]
-        for text, at, length in zip(words, starts.tolist(), lengths.tolist()):
-            ids, end_ = [], at + length
-            while end_ > at:
-                p = int(last[end_])
-                if p == -1:
-                    spelt = text[end_ - 1 - at].encode("utf-8", "replace")
-                    ids += [self.bytes.get(c, self.unknown) for c in reversed(spelt)] if self.bytes else [self.unknown]
-                else:
-                    ids.append(p)
-                end_ = int(back[end_])
-            self.known[text] = np.array(ids[::-1], "<i4").tobytes()
+        # From the end of every word back to its start, all words at once.
+        at, found = starts + lengths, []
+        while len(at):
+            found.append(np.stack([at, last[at]]))
+            at = back[at]
+            at = at[~first[at]]
+        ends, pieces = np.concatenate(found, axis=1)
+        order = np.argsort(ends)
+        ends, pieces = ends[order], pieces[order]
+        cuts = np.searchsorted(ends, np.append(starts, size + 1), "right")
+        data = pieces.astype("<i4").tobytes()
+        for word, a, b in zip(words, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
+            self.known[word] = data[a:b]
+        for i in set(np.searchsorted(starts, ends[pieces == -1] - 1, "right") - 1):
+            self.known[words[i]] = self._spell(words[i], starts[i], ends[cuts[i]:cuts[i + 1]],
+                                               pieces[cuts[i]:cuts[i + 1]])
+
+    def _spell(self, word: str, start: int, ends: np.ndarray, pieces: np.ndarray) -> bytes:
+        """The ids of a word with characters outside the vocabulary, which are spelt in bytes."""
+        ids = []
+        for end, piece in zip(ends.tolist(), pieces.tolist()):
+            odd = word[end - 1 - start].encode("utf-8", "replace") if piece == -1 else b""
+            ids += [self.bytes.get(value, self.unknown) for value in odd] or [piece]
+        return np.array(ids, "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORDS.findall(((SPACE if self.dummy else "") + text if text else "").replace(" ", SPACE))
@@ -170,9 +192,8 @@ class PieceCodec:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
-        values = {i: bytes([c]) for c, i in self.bytes.items()}
-        text = b"".join(values.get(i) or self.texts[i].encode() for i in ids.tolist()).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1 if self.dummy else 0:]
+        text = b"".join(map(self.spelt.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1 if self.dummy else 0:]
 
 
 _codecs: dict[str, PieceCodec] = {}
