@@ -5,9 +5,10 @@ sets share an n-gram among the first few of both, in any common order, so an ind
 n-grams (rarest first) finds every link.  Relations between sets keep the lists of the index from
 being paired up:
 
-* Each list has a leader, its smallest document, and all others are compared with it.  A list whose
-  documents end up linked through leaders is finished: copies by the thousand cost one comparison
-  each.
+* Each list has a leader, the document whose own index n-grams are the most common, and all others
+  are compared with it.  Edits bring rare n-grams, so the leader of near copies is the one closest to
+  what they all share.  A list whose documents end up linked through leaders is finished: copies by
+  the thousand cost one comparison each.
 * In the remaining lists, entries are grouped into blocks of equal set size and position.  Blocks
   whose size and position rule a link out are skipped whole.
 * For a pair that is left, the overlaps with their common leader bound the pair's own overlap and
@@ -118,29 +119,33 @@ def rarity(docs: DataFrame, words: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Per document: ``id``, ``n`` (size of its set), ``digest`` (of the set), ``first`` (the n-grams
-    that index it, rarest first) and ``bits`` (a parity sketch of the set)."""
+    that index it, rarest first), ``usual`` (how common those are on average) and ``bits`` (a parity
+    sketch of the set)."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, words):
-            firsts, digests, bits = [], [], []
+            firsts, usual, digests, bits = [], [], [], []
             for items in sets:
                 ordered = np.sort((shared.value[items >> np.uint64(42)].astype("uint64") << np.uint64(56))
                                   | (items >> np.uint64(8)))
                 least = -(-percent * len(items) // 100)
-                firsts.append(ordered[:len(items) - least + 1].view("int64"))
+                ordered = ordered[:len(items) - least + 1]
+                firsts.append(ordered.view("int64"))
+                usual.append(ordered.mean() if len(ordered) else 0.0)
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
                 odd = np.bincount((items & np.uint64(SKETCH_BITS - 1)).astype("int64"), minlength=SKETCH_BITS) & 1
                 bits.append(np.packbits(odd.astype("uint8")).view("int64"))
             offsets = np.cumsum([0] + [len(x) for x in firsts]).astype("int32")
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(firsts)),
+                 pa.ListArray.from_arrays(offsets, np.concatenate(firsts)), pa.array(usual, pa.float64()),
                  pa.ListArray.from_arrays(np.arange(len(bits) + 1, dtype="int32") * (SKETCH_BITS // 64),
                                           np.concatenate(bits))],
-                ["id", "n", "digest", "first", "bits"])
+                ["id", "n", "digest", "first", "usual", "bits"])
 
-    return docs.mapInArrow(sign, "id long, n long, digest binary, first array<long>, bits array<long>")
+    return docs.mapInArrow(sign, "id long, n long, digest binary, first array<long>, usual double, "
+                                 "bits array<long>")
 
 
 def _overlaps(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -189,11 +194,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
         sets.filter("n > 0").groupBy("digest").agg(F.min("id").alias("b"), F.count("*").alias("copies"))
         .filter("copies > 1"), "digest").filter("id <> b").select(F.col("id").alias("a"), "b"), "equal")
 
-    entries = sets.select("id", F.explode("first").alias("gram"))
-    leaders = entries.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter(
-        "leader < last").drop("last")
-    lists = stored(entries.join(leaders, "gram").join(equal.select(F.col("a").alias("id")), "id", "left_anti"),
-                   "lists")
+    entries = (sets.join(equal.select(F.col("a").alias("id")), "id", "left_anti")
+               .select("id", "usual", F.explode("first").alias("gram")))
+    leaders = (entries.groupBy("gram").agg(F.max_by("id", "usual").alias("leader"), F.min("id").alias("low"),
+                                           F.max("id").alias("high"))
+               .filter("low < high").select("gram", "leader"))
+    lists = stored(entries.drop("usual").join(leaders, "gram"), "lists")
 
     sizes = sets.select("id", "n", "bits")
     sketch = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
