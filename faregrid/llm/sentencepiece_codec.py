@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,48 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 KNOWN_WORDS = 500_000
 INDEX_CHARACTERS = 1 << 18
+PAIR_SLOTS = 1 << 22
 NEVER = np.iinfo("int64").max
 
 
-class PieceCodec:
-    """Encodes and decodes texts with the model in ``path``; gives the ids that merging gives."""
+def _suffix_order(codes: np.ndarray, size: int, length: int) -> np.ndarray:
+    """The first ``size`` suffixes of ``codes`` in the order of their first ``length`` codes or more.
+
+    Prefix doubling: the ranks by four codes give those by eight, and so on.
+    """
+    padded = np.append(codes, np.zeros(4, codes.dtype)).astype("uint64")
+    keys = np.zeros(len(codes), "uint64")
+    for at in range(4):
+        keys = keys << np.uint64(16) | padded[at:at + len(codes)]
+    known = 4
+    while True:
+        order = np.argsort(keys)
+        if known >= length:
+            return order[order < size]
+        ordered = keys[order]
+        ranks = np.zeros(len(codes) + known, "uint64")  # what lies behind the end comes first
+        ranks[order] = 1 + np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+        keys = ranks[:-known] << np.uint64(32) | ranks[known:]
+        known *= 2
+
+
+class PieceDecoder:
+    """Turns token ids of the model in ``path`` back into texts."""
+
+    def __init__(self, path: str):
+        model = SentencePieceProcessor(model_file=path)
+        texts = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.spelt = [bytes([int(text[3:5], 16)]) if model.is_byte(i) else text.replace(SPACE, " ").encode()
+                      for i, text in enumerate(texts)]
+        self.dummy = model.encode("a", out_type=str)[0].startswith(SPACE)
+
+    def decode(self, ids: np.ndarray) -> str:
+        text = b"".join(map(self.spelt.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1 if self.dummy else 0:]
+
+
+class PieceEncoder:
+    """Encodes texts with the model in ``path``; gives the ids that merging gives."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
@@ -37,9 +75,6 @@ class PieceCodec:
         if any(SPACE in self.texts[i].lstrip(SPACE) for i in plain):
             raise ValueError("pieces that span several words are not supported")
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.spelt = [text.replace(SPACE, " ").encode() for text in self.texts]
-        for value, i in self.bytes.items():
-            self.spelt[i] = bytes([value])
         self.unknown = model.unk_id()
         self.dummy = model.encode("a", out_type=str)[0].startswith(SPACE)
         self.ids = {self.texts[i]: i for i in plain}
@@ -53,6 +88,8 @@ class PieceCodec:
                   for at in range(1, len(self.texts[i]))
                   if (a := self.texts[i][:at]) in self.ids and (b := self.texts[i][at:]) in self.ids]
         self.pairs, self.pair_ranks = np.array(sorted(splits), "int64").T
+        self.may_merge = np.zeros(PAIR_SLOTS, bool)
+        self.may_merge[self._slot(self.pairs)] = True
         self.left, self.right, self.whole = np.arange(size), np.arange(size), np.zeros(size, bool)
         for i in plain:
             self.whole[i] = self._derive(i)
@@ -87,10 +124,18 @@ class PieceCodec:
             parts[at:at + 2] = [joined[at]]
         return parts == [piece]
 
+    @staticmethod
+    def _slot(pairs: np.ndarray) -> np.ndarray:
+        return (pairs * 0x9E3779B1 >> 20) & (PAIR_SLOTS - 1)
+
     def _merge_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * len(self.texts) + b
+        ranks = np.full(len(keys), NEVER)
+        some = np.flatnonzero(self.may_merge[self._slot(keys)])  # most pairs never merge
+        keys = keys[some]
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == keys, self.pair_ranks[at], NEVER)
+        ranks[some] = np.where(self.pairs[at] == keys, self.pair_ranks[at], NEVER)
+        return ranks
 
     def _stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves each pair of neighbours as it is: their merges are undone, latest
@@ -122,21 +167,20 @@ class PieceCodec:
         pairs = codes.view("u1").reshape(-1, 2)
         windows = np.lib.stride_tricks.sliding_window_view(pairs, self.longest, axis=0)[:size]
         suffixes = windows.transpose(0, 2, 1).reshape(size, -1).view(f"S{2 * self.longest}").ravel()
-        # Sorted as numbers of eight bytes, which is faster than as strings and gives the same order.
-        order = np.lexsort(suffixes.view(">u8").reshape(size, -1).T[::-1].astype("uint64"))
+        order = _suffix_order(codes, size, self.longest)
         suffixes = suffixes[order]
         low, high = np.searchsorted(suffixes, self.low), np.searchsorted(suffixes, self.high, "right")
         counts = high - low
         piece = np.repeat(self.usable, counts)
         start = order[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-        word = np.searchsorted(starts, start, "right") - 1
+        word_at = np.repeat(np.arange(len(words)), lengths + 1)
         # A character outside the vocabulary is an edge of its own, spelt in bytes later.
         odd = np.flatnonzero((pairs[:size] == 254).all(1))
         piece = np.concatenate([piece, np.full(len(odd), -1)])
         start = np.concatenate([start, odd])
-        word = np.concatenate([word, np.searchsorted(starts, odd, "right") - 1])
         end = start + np.where(piece < 0, 1, self.lengths[piece])
-        level = end - starts[word]
+        level = end - starts[word_at[start]]
+        level = level.astype(np.min_scalar_type(int(lengths.max())))  # small numbers sort faster
         by_end = np.argsort(level, kind="stable")
         piece, start, end = piece[by_end], start[by_end], end[by_end]
         cuts = np.searchsorted(level[by_end], np.arange(1, lengths.max() + 2))
@@ -163,7 +207,7 @@ class PieceCodec:
         data = pieces.astype("<i4").tobytes()
         for word, a, b in zip(words, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
             self.known[word] = data[a:b]
-        for i in set(np.searchsorted(starts, ends[pieces == -1] - 1, "right") - 1):
+        for i in np.unique(word_at[ends[pieces == -1] - 1]).tolist():
             self.known[words[i]] = self._spell(words[i], starts[i], ends[cuts[i]:cuts[i + 1]],
                                                pieces[cuts[i]:cuts[i + 1]])
 
@@ -191,18 +235,17 @@ class PieceCodec:
             self._learn(some)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i4") for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.spelt.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1 if self.dummy else 0:]
-
 
-_codecs: dict[str, PieceCodec] = {}
+@cache
+def encoder(path: str) -> PieceEncoder:
+    """The process's one encoder for the model, which remembers words between batches."""
+    return PieceEncoder(path)
 
 
-def _codec(path: str) -> PieceCodec:
-    if path not in _codecs:
-        _codecs[path] = PieceCodec(path)
-    return _codecs[path]
+@cache
+def decoder(path: str) -> PieceDecoder:
+    """The process's one decoder for the model."""
+    return PieceDecoder(path)
 
 
 def encode(text: Column, model: str) -> Column:
@@ -212,7 +255,7 @@ def encode(text: Column, model: str) -> Column:
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             found = [x for at in range(0, len(batch), 500)
-                     for x in _codec(model).encode(batch.slice(at, 500).fill_null("").to_pylist())]
+                     for x in encoder(model).encode(batch.slice(at, 500).fill_null("").to_pylist())]
             offsets = np.cumsum([0] + [len(x) for x in found]).astype("int32")
             yield pa.ListArray.from_arrays(offsets, np.concatenate(found))
 
@@ -224,7 +267,8 @@ def decode(ids: Column, model: str) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([_codec(model).decode(np.array(x, "int32")) if x is not None else None
-                            for x in batch.to_pylist()], pa.string())
+            values, offsets = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            yield pa.array([decoder(model).decode(values[a:b]) if valid else None for a, b, valid in zip(
+                offsets, offsets[1:], batch.is_valid().to_pylist())], pa.string())
 
     return text(ids)
