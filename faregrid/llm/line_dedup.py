@@ -1,8 +1,12 @@
 """Fuzzy deduplication of lines across documents.
 
 Lines get MinHash signatures of their character shingles.  Lines that agree in any band of the
-signature are candidates; each is compared with the first line of its band by the exact Jaccard
-similarity, and of every connected group of similar lines the first stays.
+signature are candidates, and those whose exact Jaccard similarity suffices are linked; of every
+connected group of similar lines the first stays.
+
+Each line is first compared with the first line of its bands, which settles most bands.  Where a
+band's lines still lie in several groups, as template lines with a few own words do, its distinct
+texts are compared across groups; sizes and sketches of the shingle sets rule out most pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ SHINGLE = 8
 BANDS, ROWS = 6, 3
 PERCENT = 80
 LINES = 5000
+SKETCH_WORDS = 16  # of 64 bits
+BLOCK = 1000
 _random = np.random.default_rng(7)
 MULTIPLIERS = (_random.integers(0, 1 << 31, BANDS * ROWS) * 2 + 1).astype("uint32")
 
@@ -55,6 +61,18 @@ def bands(lines: list[str]) -> np.ndarray:
     return (joined + np.arange(BANDS, dtype="uint64")[:, None]).T
 
 
+def outlines(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each line's shingle set, and a parity sketch of it: two sketches differ in at most
+    as many bits as there are shingles of only one line."""
+    hashes, starts = _shingles(lines)
+    owners = np.repeat(np.arange(len(lines), dtype="uint64"), np.diff(np.append(starts, len(hashes))))
+    distinct = np.unique(owners << np.uint64(32) | hashes)
+    owners, bits = (distinct >> np.uint64(32)).astype("int64"), 64 * SKETCH_WORDS
+    places = owners * bits + (distinct & np.uint64(bits - 1)).astype("int64")
+    odd = (np.bincount(places, minlength=len(lines) * bits) & 1).astype("uint8")
+    return np.bincount(owners, minlength=len(lines)), np.packbits(odd).view("int64").reshape(-1, SKETCH_WORDS)
+
+
 def jaccard_reaches(a: str, b: str, percent: int) -> bool:
     """Exact comparison of the two lines' shingle sets."""
     x, y = ({line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))} for line in (a, b))
@@ -107,9 +125,67 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.array([x == y or jaccard_reaches(x, y, percent) for x, y in zip(a.to_pylist(), b.to_pylist())],
                         pa.bool_())
 
-    links = (pairs.join(lines.toDF("a", "content_a"), "a").join(lines.toDF("b", "content_b"), "b")
-             .filter(similar("content_a", "content_b")).select("a", "b"))
-    groups = connected_components(stored(links, "links")).filter("node <> component")
+    def compared(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(lines.toDF("a", "content_a"), "a").join(lines.toDF("b", "content_b"), "b")
+                .withColumn("linked", similar("content_a", "content_b")).drop("content_a", "content_b"))
+
+    answers = stored(compared(pairs), "answers")
+    groups = connected_components(answers.filter("linked"))
+
+    # Bands whose lines still lie in several groups.
+    def grouped(df: DataFrame, node: str, group: str) -> DataFrame:
+        return (df.join(groups.toDF(node, group), node, "left")
+                .withColumn(group, F.coalesce(group, node)))
+
+    apart = grouped(grouped(answers.filter("NOT linked"), "a", "group_a"), "b", "group_b").filter("group_a <> group_b")
+    banded = signed.select("id", "bands")
+    open_bands = stored(apart.select("a", "b").join(banded.toDF("a", "bands_a"), "a")
+                        .join(banded.toDF("b", "bands_b"), "b")
+                        .select(F.explode(F.array_intersect("bands_a", "bands_b")).alias("band")).distinct(), "open")
+    if not open_bands.isEmpty():
+        members = entries.join(open_bands, "band").select("id").distinct()
+        members = stored(grouped(members.join(lines, "id").select("id", F.md5("content").alias("digest")),
+                                 "id", "group"), "members")
+        distinct = members.groupBy("digest").agg(F.min("id").alias("id"), F.min("group").alias("least"))
+        equal = (members.join(distinct.select("digest", "least"), "digest").filter("group <> least")
+                 .select(F.col("group").alias("a"), F.col("least").alias("b")).distinct())
+
+        words = [f"s{i}" for i in range(SKETCH_WORDS)]
+
+        def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, LINES):
+                    some = batch.slice(at, LINES)
+                    sizes, sketches = outlines(some["content"].to_pylist())
+                    yield pa.RecordBatch.from_arrays(
+                        [some["id"], some["group"], pa.array(sizes, pa.int64()), *map(pa.array, sketches.T.copy())],
+                        ["id", "group", "n", *words])
+
+        outlined = (distinct.select("id", F.col("least").alias("group")).join(lines, "id").mapInArrow(
+            outline, "id long, group long, n long, " + ", ".join(f"{word} long" for word in words)))
+        rest = stored(outlined.join(entries, "id").join(open_bands, "band"), "rest")
+        # A large band is dealt out in blocks: each of them meets all lines of the band.
+        blocks = rest.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size"))
+        rest = rest.join(blocks.filter("size > 1").drop("size"), "band")
+        left = rest.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks").alias("x")
+        right = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop(
+            "blocks").alias("y")
+        both = F.col("x.n") + F.col("y.n")
+        differing = sum((F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in words), F.lit(0))
+        near = ((F.col("x.band") == F.col("y.band")) & (F.col("x.block") == F.col("y.block"))
+                & (F.col("x.id") > F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
+                & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                & (differing * (100 + percent) <= (100 - percent) * both))
+        more = stored(left.join(right, near).select(
+            F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.group").alias("group_a"),
+            F.col("y.group").alias("group_b")).distinct(), "more")
+        more = stored(compared(more).filter("linked").select("group_a", "group_b").union(equal).toDF("a", "b"), "joined")
+        merged = connected_components(more)
+        groups = (groups.join(merged.toDF("component", "into"), "component", "left")
+                  .select("node", F.coalesce("into", "component").alias("component"))
+                  .union(merged.join(groups, "node", "left_anti")))
+
+    groups = groups.filter("node <> component")
     return (groups.join(places.toDF("node", key, "line"), "node")
             .join(places.toDF("component", "kept_key", "kept_line"), "component")
             .select(key, "line", "kept_key", "kept_line"))

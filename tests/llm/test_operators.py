@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from faregrid.llm import language_id, pii, sentencepiece_codec, warc
 from faregrid.llm.components import connected_components
 from faregrid.llm.exact_dedup import drop_copies, mark_copies
-from faregrid.llm.line_dedup import repeated_lines
+from faregrid.llm.line_dedup import bands, jaccard_reaches, repeated_lines
 from faregrid.llm.ngram_join import similar_documents
 from faregrid.llm.packing import TOKENIZER, pack
 from faregrid.llm.sharding import hilbert_shards, with_hilbert_index, write_shards
@@ -212,6 +212,36 @@ def test_repeated_lines(spark):
     assert sorted((r.doc_id, r.line, r.kept_key, r.kept_line) for r in rows) == [(3, 1, 0, 0), (5, 0, 4, 0)]
 
 
+def test_template_lines_equal_brute_force(spark):
+    # Made-up notices with mostly shared wording, about 76 % alike; a few come twice or nearly so.
+    pick, shared = random.Random(5), prose(9, 40).split()
+    lines = []
+    for _ in range(400):
+        words = list(shared)
+        for at in (8, 24):
+            words[at] = "".join(pick.choices("abcdefghij", k=pick.randint(2, 9)))
+        lines.append(" ".join(words))
+    lines += [line + " ab" for line in lines[::40]] + lines[7::50] * 3
+    found, parent = bands(lines), list(range(len(lines)))
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    links = 0
+    for i in range(len(lines)):
+        for j in np.flatnonzero((found[:i] == found[i]).any(1)):
+            if jaccard_reaches(lines[i], lines[j], 80):
+                links += 1
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    expected = {i: root(i) for i in range(len(lines)) if root(i) != i}
+    got = {r.doc_id: r.kept_key for r in repeated_lines(frame(spark, lines).coalesce(1)).collect()}
+    assert got == expected
+    assert len({root(i) for i in range(len(lines))}) > 50 and links > 50
+
+
 def test_sentencepiece_equals_the_library(spark):
     texts = [prose(i, 50) for i in range(20)] + ["", "  two  spaces ", "tab\there\n\nnew", "日本語 😀 x", "a" * 60,
                                                   "internationalization, don't; 3.14159 http://a.example/b?c=d"]
