@@ -31,7 +31,10 @@ NUMBER = re.compile(r"(?<![0-9A-Za-z])[(+]{0,2}[0-9]++(?:[\x20().\-/]{1,3}[0-9]+
 NAME = re.compile(r"[A-Za-z0-9._%+-]{5,}")
 
 SAMPLE = 5000
-SAME_MENTION = 6.0  # log-weight of equal labels on a link between mentions of one number or name
+# Log-weight of equal labels on a link between mentions of one number or name.  It is more than twice what
+# a form (the logarithm of a count) and both neighbours can weigh, so a link to a base span always decides.
+SAME_MENTION = 60.0
+CERTAIN = 1e9  # log-weight of a base span's label, beyond what any number of links can weigh
 ROUNDS = 20
 
 
@@ -118,7 +121,7 @@ def settle(found: list[Mention], weights: FieldWeights) -> np.ndarray:
     ends, last, first = [(i, i + 1, 0) for i in range(len(found) - 1)], {}, {}
     for i, m in enumerate(found):
         if m.label:
-            own[i] = -50.0
+            own[i] = -CERTAIN
             own[i, m.label] = 0.0
             if m.key:
                 first.setdefault(m.key, i)

@@ -160,6 +160,18 @@ def test_repeated_mentions_are_labelled_alike(spark):
     assert [len(r.found.base) for r in rows] == [1, 1, 0, 0, 0]
 
 
+def test_repeated_mentions_among_many_loose_numbers(spark):
+    # Made-up numbers: nearly all documents hold a loose one, the last a phone number and its repeats.
+    loose = [f"order {5_000_000_000 + 7919 * i} sent" for i in range(3000)]
+    text = "call +1 (555) 010-2030, " + ", ".join(f"{6_000_000_000 + i} or 555.010.2030" for i in range(20))
+    weights = pii.fit(frame(spark, loose + [text]))
+    base, spans = pii.all_spans(text, weights)
+    assert [text[start:end] for start, end, _ in base] == ["+1 (555) 010-2030"]
+    assert [text[start:end] for start, end, _ in spans] == ["+1 (555) 010-2030"] + ["555.010.2030"] * 20
+    assert {kind for *_, kind in spans} == {pii.KINDS.index("phone")}
+    assert pii.all_spans(loose[0], weights)[1] == []
+
+
 def test_language_of_held_out_texts(spark):
     spoken = {"aa": "ba ce di fo gu ha", "bb": "ša čo ři ku li", "cc": "the ing of ou er and"}
     texts = [(i, prose(i, 30, spoken[lang]), lang) for i, lang in enumerate(list(spoken) * 60)]
