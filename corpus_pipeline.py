@@ -19,8 +19,12 @@ from faregrid.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language found in the text; drops documents without any (no letters)."""
-    found = docs.withColumn("_found", language_id.predict(F.col("text"), language_id.fit(docs)))
+    """Sets ``lang`` to the language found in the text; drops documents without any (no letters).
+    Where no text has a label to learn from, ``lang`` stays as it is."""
+    model = language_id.fit(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_id.predict(F.col("text"), model))
     kept = found.filter(F.col("_found.lang") != language_id.UNDETERMINED)
     return kept.withColumn("lang", F.col("_found.lang")).select(docs.columns)
 

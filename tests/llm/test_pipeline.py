@@ -25,3 +25,13 @@ def test_stages_keep_clean_documents(spark, scratch):
     assert {r.doc_id for r in pieces.collect()} == {1, 4, 6}
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), scratch).isEmpty(), name
+
+
+def test_unlabelled_documents_stay(spark, scratch):
+    # Made-up texts; the last three have no letters.
+    texts = [prose(1, 20), "\n1 \u00e9", "\u65e5\u672c", "123 456", "", None]
+    docs = spark.createDataFrame([(i, x, None, "s", len(x or "")) for i, x in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(0, None), (1, None), (2, None)]
