@@ -12,6 +12,7 @@ from faregrid.llm.exact_dedup import mark_copies
 from faregrid.llm.line_dedup import repeated_lines
 from faregrid.llm.ngram_join import similar_documents
 from faregrid.llm.packing import TOKENIZER, pack
+from faregrid.llm.ranked_search import best_documents
 from faregrid.llm.sharding import hilbert_shards
 from faregrid.llm.vector_search import top_k
 from faregrid.llm.warc import read_archives, write_archives
@@ -111,3 +112,8 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that repeats a similar line of any document, and the line that stays for it."""
     return repeated_lines(table(spark, sf_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, as a lexical search ranks them."""
+    return best_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), 50)
