@@ -1,9 +1,9 @@
 """Incremental write strategies.
 
 Each strategy is first a pure ``DataFrame`` function computing the rows the target should
-hold (or the rows to add), then a thin write against a ``TableStore``.  Plain Parquet has no
-MERGE or DELETE, so a change is written either as an append, as an overwrite of exactly the
-partitions it touches, or, when a partition would become empty, as a new table version.
+hold (or the rows to add), then a thin write against a ``TableStore``.  Parquet tables have no
+MERGE or DELETE, so a change is written either as an append or as an overwrite of exactly the
+partitions it touches; a partition that would become empty is dropped.
 """
 
 from __future__ import annotations
@@ -96,9 +96,8 @@ def replace_interval(store: TableStore, name: str, batch: DataFrame, column: str
     ``day_column`` (the calendar date of ``column``).
 
     Only the days the interval touches are rewritten; rows of a partly covered day outside
-    the interval are carried over.  If a touched day would end up empty, the table is
-    written as a new version instead, since a partition overwrite cannot empty a day.
-    The table is created when absent.
+    the interval are carried over.  A touched day that ends up empty is dropped.  The table is
+    created when absent.
     """
     batch = batch.where(time_range(column, start, end)).withColumn(
         day_column, F.to_date(column))
@@ -115,9 +114,6 @@ def replace_interval(store: TableStore, name: str, batch: DataFrame, column: str
     old_day_set = {r[0] for r in current.where(touched).select(day_column).distinct()
                    .collect()}
     new_day_set = {r[0] for r in new_days.select(day_column).distinct().collect()}
-    if old_day_set <= new_day_set:
-        if new_day_set:
-            store.overwrite_partitions(new_days, name, materialize=False)
-        return
-    untouched = current.where(~touched | F.col(day_column).isNull())
-    store.replace(untouched.unionByName(new_days), name, partition_by=[day_column])
+    if new_day_set:
+        store.overwrite_partitions(new_days, name, materialize=False)
+    store.drop_partitions(name, day_column, sorted(old_day_set - new_day_set))

@@ -122,7 +122,7 @@ def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     service and month, whether every delivered row arrived."""
     configure(spark)
     first, last = "2022-07", "2024-12"
-    store = TableStore.for_run(spark, "landing")
+    store = TableStore(spark)
     sources = {}
     for service in ("yellow", "green", "fhv"):
         delivered = trips(spark, tables_dir, service)

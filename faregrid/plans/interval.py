@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from faregrid.sources.tables import read_table, trips
 
 LOG = logging.getLogger("faregrid.interval")
 
-RAW_TABLE = "ingested_trips"
+RAW_TABLE = "interval_ingest"
 STAGING_TABLE = "interval_trips_staging"
 REPORT_TABLE = "daily_payment_report"
 SEED_TABLE = "payment_lookup"
@@ -145,10 +145,13 @@ def restage(store: TableStore, payments: DataFrame, start: datetime, end: dateti
 
 
 def rereport(store: TableStore, start: datetime, end: datetime) -> None:
-    """Recomputes the daily report for the interval's whole days and replaces them."""
-    days = (F.col("pickup_day") >= start.date()) & (F.col("pickup_day") < end.date())
-    report = daily_report(store.read(STAGING_TABLE).where(days), start.date(), end.date())
-    replace_interval(store, REPORT_TABLE, report, "trip_date", start, end, "report_day")
+    """Recomputes the daily report for every day the interval touches and replaces those days.  A day
+    that the interval covers in part is reported whole, from all its staged trips."""
+    first, last = start.date(), (end - timedelta(microseconds=1)).date()
+    staged = store.read(STAGING_TABLE).where(F.col("pickup_day").between(first, last))
+    midnight, after = (datetime.combine(day, time()) for day in (first, last + timedelta(days=1)))
+    replace_interval(store, REPORT_TABLE, daily_report(staged, first, after.date()), "trip_date",
+                     midnight, after, "report_day")
 
 
 def stored_staging(store: TableStore) -> DataFrame:

@@ -15,21 +15,25 @@ from pyspark.sql import functions as F
 
 from faregrid.session import configure
 from faregrid.sources.store import TableStore
-from faregrid.sources.tables import read_table, trips_of_files
+from faregrid.sources.tables import table_path
 
 YEAR_PREFIX = "yellow_tripdata_2024-"
-EXTERNAL_VIEW = "yellow_tripdata_2024_external"
+DELIVERED = "delivered_yellow_tripdata"
+EXTERNAL, PLAIN, PARTITIONED = ("external_yellow_tripdata", "yellow_tripdata_nonpartitioned",
+                                "yellow_tripdata_partitioned")
 
 
-def external_table(spark: SparkSession, tables_dir: str, prefix: str = YEAR_PREFIX) -> DataFrame:
-    """The year's delivered files exposed as a named table without copying them."""
-    ext = trips_of_files(read_table(spark, tables_dir, "yellow_tripdata"), prefix)
-    ext.createOrReplaceTempView(EXTERNAL_VIEW)
-    return spark.table(EXTERNAL_VIEW)
+def external_table(store: TableStore, tables_dir: str, prefix: str = YEAR_PREFIX) -> DataFrame:
+    """The year's delivered files by name, without a copy: an external table over the delivered
+    files and a view of those whose name starts with ``prefix``."""
+    store.link(table_path(tables_dir, "yellow_tripdata"), DELIVERED)
+    store.spark.sql(f"CREATE OR REPLACE VIEW {store.full_name(EXTERNAL)} AS SELECT * FROM "
+                    f"{store.full_name(DELIVERED)} WHERE startswith(source_file, '{prefix}')")
+    return store.read(EXTERNAL)
 
 
 def store_plain_copy(store: TableStore, external: DataFrame) -> DataFrame:
-    return store.replace(external, "yellow_plain")
+    return store.replace(external, PLAIN)
 
 
 def store_partitioned_copy(store: TableStore, external: DataFrame) -> DataFrame:
@@ -37,7 +41,7 @@ def store_partitioned_copy(store: TableStore, external: DataFrame) -> DataFrame:
     vendor inside each day.  The dropoff time is a further ordering key, so the range
     partitioning can split even one busy vendor-day across several writer tasks."""
     with_day = external.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
-    return store.replace(with_day, "yellow_by_dropoff_day", partition_by=["dropoff_date"],
+    return store.replace(with_day, PARTITIONED, partition_by=["dropoff_date"],
                          sort_within=["VendorID", "tpep_dropoff_datetime"])
 
 
@@ -56,15 +60,16 @@ def distinct_pickups(df: DataFrame) -> DataFrame:
 
 def _plain(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
-    ext = external_table(spark, tables_dir)
-    return ext, store_plain_copy(TableStore.for_run(spark, "yellow-2024"), ext)
+    store = TableStore(spark)
+    ext = external_table(store, tables_dir)
+    return ext, store_plain_copy(store, ext)
 
 
 def partitioned_clustered_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores both copies (a rerun replaces them) and returns the partitioned one."""
     configure(spark)
-    ext = external_table(spark, tables_dir)
-    store = TableStore.for_run(spark, "yellow-2024")
+    store = TableStore(spark)
+    ext = external_table(store, tables_dir)
     store_plain_copy(store, ext)
     part = store_partitioned_copy(store, ext)
     return part.select(*ext.columns, "dropoff_date")
@@ -94,6 +99,6 @@ def zero_fare_trip_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendors_in_dropoff_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    ext = external_table(spark, tables_dir)
-    part = store_partitioned_copy(TableStore.for_run(spark, "yellow-2024"), ext)
+    store = TableStore(spark)
+    part = store_partitioned_copy(store, external_table(store, tables_dir))
     return vendors_between(part, date(2024, 3, 1), date(2024, 3, 15))

@@ -1,8 +1,8 @@
 """Jobs of the trip star schema, each a function of (spark, tables folder).
 
 ``ModelInputs`` reads the delivered tables once; the jobs compose the models of
-``faregrid.plans.star_schema`` on top and either return the lazy result or store tables in a
-fresh run folder under the shared root and return what they stored.
+``faregrid.plans.star_schema`` on top and either return the lazy result or store tables under
+their names and return what they stored.
 """
 
 from __future__ import annotations
@@ -133,8 +133,7 @@ def monthly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the fact table, checks its declared schema, stores it and returns it."""
     facts = check_contract(ModelInputs.read(spark, tables_dir).facts())
-    store = TableStore.for_run(spark, "trip-facts")
-    return store.replace(facts, "trip_facts")
+    return TableStore(spark).replace(facts, "trip_facts")
 
 
 def duplicate_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +225,7 @@ def build_star_schema(spark: SparkSession, inputs: ModelInputs, store: TableStor
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds and stores the whole star schema; returns the stored revenue report."""
     inputs = ModelInputs.read(spark, tables_dir)
-    built = build_star_schema(spark, inputs, TableStore.for_run(spark, "star"))
+    built = build_star_schema(spark, inputs, TableStore(spark))
     if built.revenue is None:
         raise RuntimeError(f"model build failed: {built.failed}")
     return built.revenue
@@ -270,7 +269,7 @@ def star_schema_checks(built: StarSchema) -> tuple[dict, list[Check]]:
 def star_schema_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the star schema and runs its 33 declared tests: failures per test."""
     inputs = ModelInputs.read(spark, tables_dir)
-    built = build_star_schema(spark, inputs, TableStore.for_run(spark, "star"))
+    built = build_star_schema(spark, inputs, TableStore(spark))
     if built.failed:
         raise RuntimeError(f"model build failed: {built.failed}")
     tables, checks = star_schema_checks(built)

@@ -30,7 +30,7 @@ def load_seeds(spark: SparkSession, tables_dir: str, store: TableStore) -> dict[
 def seed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the three lookups and runs their declared key checks."""
     configure(spark)
-    stored = load_seeds(spark, tables_dir, TableStore.for_run(spark, "seeds"))
+    stored = load_seeds(spark, tables_dir, TableStore(spark))
     checks = [Check(name, test, column) for name, tests in SEEDS.items()
               for test, column in tests]
     return quality_report(stored, checks, model_column="seed")

@@ -1,125 +1,68 @@
-"""A folder of named Parquet tables, the storage every loading job writes to.
+"""Named tables in Spark's catalog, the storage every loading job writes to.
 
-Tables are plain Parquet folders, optionally partitioned.  A replacement writes a new version
-folder and then moves the table's pointer to it, so readers of the old version are not disturbed
-and a write that is killed leaves the previous version current; its remains are never reused.
-Appends and partition overwrites change the current version in place.
+A ``TableStore`` is one database of the catalog.  Everybody who shares the catalog finds its tables by
+name (``spark.table("taxi.trip_facts")``), columns keep their descriptions, and a job that runs again
+replaces or extends the tables it stored before.  A catalog without a metastore lasts as long as its
+session.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faregrid.session import cut_lineage, new_run_folder
 
+DATABASE = "taxi"
+
 
 class TableStore:
-    """Named Parquet tables under one root folder."""
+    """The tables of one database, which is created in a folder all executors share if absent."""
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh`` states that ``root`` was just created for this run, so no table in it
-        exists yet and no pointer needs to be looked up."""
+    def __init__(self, spark: SparkSession, database: str = DATABASE):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.fresh = fresh
-        self._numbers: dict[str, int] = {}
-        self._current: dict[str, str] = {}
-        self._partitions: dict[str, list[str]] = {}
-        self._schemas: dict[str, T.StructType] = {}
+        self.database = database
+        if not spark.catalog.databaseExists(database):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{new_run_folder(spark, database)}'")
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "TableStore":
-        """A store in a new folder of its own under the cluster's shared root."""
-        return cls(spark, new_run_folder(spark, label), fresh=True)
-
-    # -- locations ---------------------------------------------------------------------
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_pointer"
-
-    def location(self, name: str) -> str | None:
-        """Folder of the table's current version, or None when the table does not exist."""
-        if name in self._current:
-            return self._current[name]
-        if self.fresh:
-            return None
-        try:
-            rows = self.spark.read.text(self._pointer(name)).collect()
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        if not rows:
-            return None
-        number, version, parts, schema = max(r.value for r in rows).split("\t")
-        self._numbers[name] = int(number)
-        self._current[name] = f"{self.root}/{name}/{version}"
-        self._partitions[name] = [p for p in parts.split(",") if p]
-        self._schemas[name] = T.StructType.fromJson(json.loads(schema))
-        return self._current[name]
+        """A database of its own, for a job that starts from empty tables."""
+        return cls(spark, f"{label.replace('-', '_')}_{uuid.uuid4().hex[:12]}")
+
+    def full_name(self, name: str) -> str:
+        return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        return self.spark.catalog.tableExists(self.full_name(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.full_name(name))
 
     def partition_columns(self, name: str) -> list[str]:
-        self.location(name)
-        return list(self._partitions.get(name, []))
-
-    def _commit(self, name: str, version: str, partition_by: Sequence[str],
-                schema: T.StructType) -> None:
-        """Makes a version current, with its partition columns and schema."""
-        number = self._numbers.get(name, 0) + 1
-        if not self.fresh:
-            # A store other runs may open records its current versions in the folder; a
-            # store made for one run keeps them in memory only.
-            line = f"{number:012d}\t{version}\t{','.join(partition_by)}\t{schema.json()}"
-            (self.spark.createDataFrame([(line,)], "value string").coalesce(1)
-             .write.mode("append").text(self._pointer(name)))
-        self._numbers[name] = number
-        self._current[name] = f"{self.root}/{name}/{version}"
-        self._partitions[name] = list(partition_by)
-        self._schemas[name] = schema
-
-    def _widen(self, name: str, df: DataFrame) -> None:
-        """Adds columns ``df`` brings that the table's schema lacks.  This comes before the rows
-        are written: files without a column read it as NULL, but a column that the schema lacks
-        would be lost to other readers."""
-        known = self._schemas[name]
-        names = {f.name.lower() for f in known.fields}
-        new = [f for f in df.schema.fields if f.name.lower() not in names]
-        if new:
-            parts = self._partitions[name]
-            schema = T.StructType([*(f for f in known.fields if f.name not in parts), *new,
-                                   *(f for f in known.fields if f.name in parts)])
-            self._commit(name, self._current[name].rsplit("/", 1)[1], parts, schema)
+        return [c.name for c in self.spark.catalog.listColumns(self.full_name(name)) if c.isPartition]
 
-    # -- reads -------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows, read with its recorded schema: an empty table reads as
-        no rows, and files lacking a newer column read it as NULL."""
-        loc = self.location(name)
-        if loc is None:
-            raise FileNotFoundError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.schema(self._schemas[name]).parquet(loc)
+    # -- tables over files that stay where they are ------------------------------------
+    def link(self, path: str, name: str) -> DataFrame:
+        """Names the Parquet files at ``path`` as an external table, without a copy."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.full_name(name)} USING parquet LOCATION '{path}'")
+        return self.read(name)
 
     # -- writes ------------------------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = (),
                 comments: Mapping[str, str] | None = None) -> DataFrame:
-        """Writes ``df`` as a new version of the table (schema included) and returns it read
-        back.  ``df`` may read the table itself: the old version stays in place."""
-        if comments:
-            df = with_comments(df, comments)
-        self.location(name)
-        version = f"v-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{version}"
-        out = df
+        """Stores ``df`` as the table, in place of all its rows and columns; returns it read back.
+
+        The old rows of a table without partitions stay until the new ones are complete.  A catalog
+        doesn't move partitions along with a renamed table, so a partitioned one is written anew.
+        """
+        out = with_comments(df, comments or {})
         if sort_within:
             # Range partitioning on (partition columns, sort columns) balances tasks even
             # when one partition value holds a large share of the rows.
@@ -127,33 +70,42 @@ class TableStore:
                    .sortWithinPartitions(*partition_by, *sort_within))
         elif partition_by:
             out = rebalanced(out, partition_by)
-        writer = out.write.mode("errorifexists")
+        table = self.full_name(name)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        data = [f for f in df.schema.fields if f.name not in partition_by]
-        keys = [f for f in df.schema.fields if f.name in partition_by]
-        self._commit(name, version, partition_by, T.StructType(data + keys))
+            # The option makes later overwrites replace single partitions.
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).saveAsTable(table))
+        else:
+            complete = f"{table}__{uuid.uuid4().hex[:12]}"
+            out.write.saveAsTable(complete)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"ALTER TABLE {complete} RENAME TO {table}")
         return self.read(name)
 
     def create_if_absent(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                          comments: Mapping[str, str] | None = None) -> None:
-        """Creates the table empty with ``df``'s schema when it does not exist yet."""
+        """Creates the table empty with ``df``'s columns when it does not exist yet."""
         if not self.exists(name):
             self.replace(df.limit(0), name, partition_by, comments=comments)
 
+    def _for_table(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with the table's columns in its order, NULL where ``df`` lacks one.  Columns that the
+        table lacks are added to it first; its older rows hold NULL there."""
+        known = {c.lower() for c in self.read(name).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD COLUMNS ({', '.join(new)})")
+        given = {c.lower() for c in df.columns}
+        return df.select(*(F.col(f.name) if f.name.lower() in given
+                           else F.lit(None).cast(f.dataType).alias(f.name) for f in self.read(name).schema))
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Adds rows; creates the table on first use.  New columns are allowed: older files
-        read them as NULL."""
+        """Adds rows; creates the table on first use.  New columns are allowed."""
         if not self.exists(name):
             self.replace(df, name, partition_by)
             return
-        parts = self.partition_columns(name)
-        self._widen(name, df)
-        writer = (rebalanced(df, parts) if parts else df).write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.location(name))
+        parts, rows = self.partition_columns(name), self._for_table(df, name)
+        (rebalanced(rows, parts) if parts else rows).write.insertInto(self.full_name(name))
 
     def overwrite_partitions(self, df: DataFrame, name: str, materialize: bool = True) -> None:
         """Replaces exactly the partitions that ``df`` holds rows for, leaving all others.
@@ -163,11 +115,13 @@ class TableStore:
         parts = self.partition_columns(name)
         if not parts:
             raise ValueError(f"table {name!r} is not partitioned")
-        staged = cut_lineage(df) if materialize else df
-        self._widen(name, df)
-        (rebalanced(staged, parts).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.location(name)))
+        rows = self._for_table(cut_lineage(df) if materialize else df, name)
+        rebalanced(rows, parts).write.insertInto(self.full_name(name), overwrite=True)
+
+    def drop_partitions(self, name: str, column: str, days: Iterable[date]) -> None:
+        """Removes the given days' partitions, so that the table holds no row of them."""
+        for day in days:
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} DROP PARTITION (`{column}` = DATE'{day}')")
 
 
 def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -178,12 +132,7 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def with_comments(df: DataFrame, comments: Mapping[str, str]) -> DataFrame:
-    """Attaches column descriptions as schema metadata (kept in the Parquet footer)."""
-    cols = []
-    for field in df.schema.fields:
-        if field.name in comments:
-            cols.append(F.col(field.name).alias(field.name,
-                                                metadata={"comment": comments[field.name]}))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+    """Attaches column descriptions, which the catalog shows."""
+    return df.select(*(
+        F.col(name).alias(name, metadata={"comment": comments[name]}) if name in comments else F.col(name)
+        for name in df.columns))

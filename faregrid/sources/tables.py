@@ -15,9 +15,14 @@ from faregrid.functions.expressions import file_month
 TRIP_TABLES = {"yellow": "yellow_tripdata", "green": "green_tripdata", "fhv": "fhv_tripdata"}
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a delivered table lies."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One delivered table, with the schema stored in its files."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def trips(spark: SparkSession, tables_dir: str, service: str) -> DataFrame:

@@ -91,7 +91,7 @@ def test_stream_restart_and_replay_insert_nothing_twice(spark, scratch):
              "yellow_tripdata_2022-09_000.csv": [line(pu="9", fare="$9.00")]}
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    store = TableStore(spark, "file:" + os.path.join(scratch, "tables"), fresh=True)
+    store = TableStore.for_run(spark, "test-stream")
     checkpoint = "file:" + os.path.join(scratch, "checkpoint")
     for i, (name, texts) in enumerate(sorted(files.items())):
         with gzip.open(os.path.join(landing, name + ".gz"), "wt") as fh:
@@ -167,14 +167,16 @@ def test_replayed_incremental_runs_equal_run_by_run(spark, monkeypatch):
     monkeypatch.setattr(incremental.m, "clean_trips", lambda u, p: u)
     monkeypatch.setattr(incremental.m, "trip_facts", lambda c, z: facts_of(c))
     runs = incremental.monthly_runs("2023-01", "2023-05")
-    replayed = sorted(tuple(r) for r in incremental.replay_runs(unified, None, None, runs)
+    arrivals = incremental.trip_arrivals(unified, ["trip_id", "pickup_datetime"])
+    states = incremental.run_states(arrivals, runs)
+    replayed = sorted(tuple(r) for r in incremental.replay_runs(unified, None, None, states)
                       .collect())
     store = TableStore.for_run(spark, "test-incremental")
     skipped = []
     for k in runs:
         batch = facts_of(unified.where(F.col("file_month") <= F.lit(k)).drop("file_month"))
         skipped.append(incremental.incremental_run(store, "facts", batch))
-    report = incremental.run_report(unified, runs, keys=["trip_id", "pickup_datetime"])
+    report = incremental.run_report(arrivals, states)
     assert [r.skipped_rows for r in report.orderBy("run_month").collect()] == skipped
     run_by_run = sorted(tuple(r) for r in store.read("facts").select(
         "trip_id", "pickup_datetime", "v").collect())

@@ -38,32 +38,26 @@ def test_results_ignore_the_machines_time_zone(spark, data_dir, in_zone, job):
     assert results[0] and results[0] == results[1]
 
 
-def test_killed_write_does_not_block_the_table(spark, scratch):
-    root = f"{scratch}/tables"
+def test_failed_write_keeps_the_table_and_does_not_block_it(spark):
+    store = TableStore.for_run(spark, "test-failed")
     df = spark.createDataFrame([(1,)], "id int")
-    TableStore(spark, root).replace(df, "t")
-
-    class Killed(TableStore):
-        def _commit(self, *args):
-            raise KeyboardInterrupt
-
+    store.replace(df, "t")
     for name in ("t", "new"):
-        with pytest.raises(KeyboardInterrupt):
-            Killed(spark, root).replace(df.selectExpr("id + 1 AS id"), name)
-    assert [r.id for r in TableStore(spark, root).read("t").collect()] == [1]
+        with pytest.raises(Exception, match="broken"):
+            store.replace(df.selectExpr("if(id = 1, raise_error('broken'), id) AS id"), name)
+    assert [r.id for r in store.read("t").collect()] == [1]
     for name in ("t", "new"):
-        TableStore(spark, root).replace(df.selectExpr("id + 2 AS id"), name)
-        assert [r.id for r in TableStore(spark, root).read(name).collect()] == [3]
+        store.replace(df.selectExpr("id + 2 AS id"), name)
+        assert [r.id for r in store.read(name).collect()] == [3]
 
 
-def test_new_column_is_seen_by_the_next_process(spark, scratch):
-    root = f"{scratch}/tables"
-    TableStore(spark, root).replace(spark.createDataFrame([(1, 1)], "id int, part int"), "t", ["part"])
-    TableStore(spark, root).append(spark.createDataFrame([(2, 1, 5)], "id int, part int, fee int"), "t")
-    TableStore(spark, root).overwrite_partitions(
-        spark.createDataFrame([(3, 2, "x")], "id int, part int, note string"), "t")
-    got = sorted((r.id, r.fee, r.note) for r in TableStore(spark, root).read("t").collect())
-    assert got == [(1, None, None), (2, 5, None), (3, None, "x")]
+def test_new_columns_read_as_null_in_older_rows(spark):
+    store = TableStore.for_run(spark, "test-columns")
+    store.replace(spark.createDataFrame([(1, 1)], "id int, part int"), "t", ["part"])
+    store.append(spark.createDataFrame([(2, 1, 5)], "id int, part int, fee int"), "t")
+    store.overwrite_partitions(spark.createDataFrame([(3, 2, "x")], "id int, part int, note string"), "t")
+    got = sorted((r.id, r.part, r.fee, r.note) for r in TableStore(spark, store.database).read("t").collect())
+    assert got == [(1, 1, None, None), (2, 1, 5, None), (3, 2, None, "x")]
 
 
 def test_all_files_rejected_gives_an_empty_master(spark):
@@ -78,7 +72,7 @@ def test_all_files_rejected_gives_an_empty_master(spark):
 
 
 def test_stream_restarts_inside_its_first_batch(spark, scratch, monkeypatch):
-    landing, tables = f"{scratch}/landing", f"{scratch}/tables"
+    landing, tables = f"{scratch}/landing", TableStore.for_run(spark, "test-restart").database
     os.makedirs(landing)
 
     def land(month, *rows):
@@ -90,9 +84,9 @@ def test_stream_restarts_inside_its_first_batch(spark, scratch, monkeypatch):
 
     land("07", line(), line(), line(pu="6"))
     with monkeypatch.context() as killed:
-        def commit(*args):
+        def write(*args, **kwargs):
             raise RuntimeError("killed")
-        killed.setattr(TableStore, "_commit", commit)
+        killed.setattr(TableStore, "replace", write)
         with pytest.raises(Exception, match="killed"):
             ingest()
     ingest()
