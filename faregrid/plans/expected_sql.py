@@ -781,6 +781,128 @@ GROUP BY revenue_month, service_type
 """
 
 
+# -- reports and audits ----------------------------------------------------------------------
+
+TRIP_QUALITY_REPORT = f"""
+WITH t AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, total_amount,
+    pickup_zone IS NULL OR dropoff_zone IS NULL AS z,
+    pickup_datetime IS NULL OR dropoff_datetime IS NULL OR dropoff_datetime < pickup_datetime AS t,
+    trip_distance IS NULL OR trip_distance <= 0 AS d, fare_amount IS NULL OR fare_amount <= 0 AS f,
+    payment_type_description IS NOT DISTINCT FROM 'Unknown' AS p
+  FROM ({FACTS}))
+SELECT service_type, pickup_month, COUNT(*) AS trip_count, COUNT(*) FILTER (z) AS unknown_zone_trips,
+  COUNT(*) FILTER (t) AS bad_time_trips, COUNT(*) FILTER (d) AS no_distance_trips,
+  COUNT(*) FILTER (f) AS no_fare_trips, COUNT(*) FILTER (p) AS unknown_payment_trips,
+  COUNT(*) FILTER (z OR t OR d OR f OR p) AS doubtful_trips,
+  COALESCE(SUM(total_amount) FILTER (z OR t OR d OR f OR p), 0) AS doubtful_amount
+FROM t GROUP BY ALL
+"""
+
+ZONE_SERVICE_SHARE = f"""
+WITH t AS (
+  SELECT pickup_location_id, pickup_datetime, service_type FROM ({FACTS})
+  UNION ALL SELECT pickup_location_id, pickup_datetime, 'F' FROM (SELECT DISTINCT * FROM ({STAGED_FHV})))
+SELECT COALESCE(z.zone, 'Unknown Zone') AS pickup_zone,
+  CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+  COUNT(*) FILTER (service_type = 'Yellow') AS yellow_trips,
+  COUNT(*) FILTER (service_type = 'Green') AS green_trips, COUNT(*) FILTER (service_type = 'F') AS for_hire_trips,
+  COUNT(*) FILTER (service_type = 'F') / COUNT(*) AS for_hire_share
+FROM t LEFT JOIN taxi_zone_lookup z ON z.locationid = t.pickup_location_id GROUP BY 1, 2
+"""
+
+ZONE_PAIR_TRAVEL_TIMES = f"""
+SELECT pickup_location_id, dropoff_location_id, pickup_zone, dropoff_zone, trip_count,
+  minutes[(trip_count + 1) // 2] AS median_minutes, minutes[(9 * trip_count + 9) // 10] AS p90_minutes
+FROM (SELECT pickup_location_id, dropoff_location_id, any_value(pickup_zone) AS pickup_zone,
+        any_value(dropoff_zone) AS dropoff_zone, COUNT(*) AS trip_count,
+        list_sort(list(trip_duration_minutes)) AS minutes
+      FROM ({FACTS}) WHERE pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+        AND trip_duration_minutes >= 0 GROUP BY 1, 2)
+"""
+
+REVENUE_RESTATED_BY_ZONE_HISTORY = f"""
+WITH h AS ({ZONE_HISTORY_BY_COLUMN}), f AS ({FACTS}),
+ t AS (SELECT date_trunc('month', pickup_datetime)::DATE AS revenue_month, borough, service_zone, 1 AS a, total_amount AS x,
+         0 AS b, NULL AS y FROM f LEFT JOIN h ON locationid = pickup_location_id AND pickup_datetime::DATE >= valid_from
+         AND (valid_to IS NULL OR pickup_datetime::DATE < valid_to)
+       UNION ALL
+       SELECT date_trunc('month', pickup_datetime)::DATE, borough, service_zone, 0, NULL, 1, total_amount
+       FROM f LEFT JOIN h ON locationid = pickup_location_id AND is_current)
+SELECT revenue_month, borough, service_zone, CAST(SUM(a) AS BIGINT) AS trips_then, COALESCE(SUM(x), 0) AS amount_then,
+  CAST(SUM(b) AS BIGINT) AS trips_now, COALESCE(SUM(y), 0) AS amount_now FROM t GROUP BY ALL
+"""
+
+
+def column_profile_sql(columns: dict[str, str]) -> str:
+    """One aggregation for each column of each trip table."""
+    return " UNION ALL ".join(f"""
+SELECT regexp_extract(source_file, '^(.*?)_tripdata', 1) AS service, {_FILE_MONTH} AS file_month,
+  '{column}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT("{column}") AS null_count,
+  COUNT(DISTINCT "{column}") AS distinct_count FROM {table} GROUP BY 1, 2"""
+        for table, names in columns.items() for column in names.split())
+
+
+DELIVERED_COLUMN_PROFILE = column_profile_sql({
+    "yellow_tripdata": " ".join(YELLOW_FIELDS), "green_tripdata": " ".join(GREEN_FIELDS),
+    "fhv_tripdata": "dispatching_base_num pickup_datetime dropOff_datetime PUlocationID DOlocationID SR_Flag "
+                    "Affiliated_base_number"})
+
+_YELLOW_OF = """SELECT {columns} FROM (SELECT *, 1::BIGINT AS trip_type, 0::DECIMAL(38,9) AS ehail_fee,
+  'Yellow' AS service_type FROM ({staged}))"""
+_COMPARED = sorted(CLEAN_COLUMNS_SQL.replace(",", " ").split())
+
+REISSUE_DIFFERENCES = f"""
+WITH o AS ({clean_sql(_YELLOW_OF.format(columns=UNIFIED_COLUMNS_SQL, staged=STAGED_YELLOW + " AND source_file IN "
+                      "(SELECT source_file FROM yellow_tripdata_reissue)"))}),
+  n AS ({clean_sql(_YELLOW_OF.format(columns=UNIFIED_COLUMNS_SQL, staged=STAGED_YELLOW.replace(
+      "FROM yellow_tripdata", "FROM yellow_tripdata_reissue")))}),
+  d AS (SELECT COALESCE(o.trip_id, n.trip_id) AS trip_id, o.trip_id AS old, n.trip_id AS new,
+          o.total_amount AS old_total_amount, n.total_amount AS new_total_amount, list_filter([
+            {", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED)}],
+            lambda x: x IS NOT NULL) AS columns
+        FROM o FULL JOIN n ON o.trip_id = n.trip_id)
+SELECT trip_id, CASE WHEN new IS NULL THEN 'withdrawn' WHEN old IS NULL THEN 'added' ELSE 'changed' END AS change,
+  old_total_amount, new_total_amount, CASE WHEN old IS NULL OR new IS NULL THEN [] ELSE columns END AS changed_columns
+FROM d WHERE old IS NULL OR new IS NULL OR len(columns) > 0
+"""
+
+
+def _layer(name: str, incoming: str, expected: str, rows: str, count: str, amount: str) -> str:
+    return f"""SELECT s AS service_type, '{name}' AS layer, CAST(({incoming}) AS BIGINT) AS incoming_trip_count,
+  CAST(({expected}) AS BIGINT) AS expected_trip_count, CAST((SELECT {count} FROM {rows} WHERE service_type = s) AS BIGINT)
+  AS trip_count, (SELECT SUM({amount}) FROM {rows} WHERE service_type = s) AS total_amount, TRUE AS passed
+FROM (VALUES ('Green'), ('Yellow')) v(s)"""
+
+
+BUILD_RECONCILIATION = f"""
+WITH raw AS (SELECT 'Yellow' AS service_type, VendorID FROM yellow_tripdata
+             UNION ALL SELECT 'Green', VendorID FROM green_tripdata),
+  staged AS MATERIALIZED ({UNIFIED}), clean AS MATERIALIZED ({CLEAN}), report AS ({MONTHLY_ZONE_REVENUE})
+""" + " UNION ALL ".join([
+    _layer("staged", "SELECT COUNT(*) FROM raw WHERE service_type = s",
+           "SELECT COUNT(VendorID) FROM raw WHERE service_type = s", "staged", "COUNT(*)", "total_amount"),
+    _layer("clean", "SELECT COUNT(*) FROM staged WHERE service_type = s",
+           "SELECT COUNT(*) FROM (SELECT DISTINCT vendor_id, pickup_datetime, pickup_location_id, service_type "
+           "FROM staged) WHERE service_type = s", "clean", "COUNT(*)", "total_amount"),
+    _layer("facts", "SELECT COUNT(*) FROM clean WHERE service_type = s",
+           "SELECT COUNT(*) FROM clean WHERE service_type = s", "clean", "COUNT(*)", "total_amount"),
+    _layer("report", "SELECT COUNT(*) FROM clean WHERE service_type = s",
+           "SELECT COUNT(*) FROM clean WHERE service_type = s", "report",
+           "COALESCE(SUM(total_monthly_trips), 0)", "revenue_monthly_total_amount")])
+
+PUBLISHED_TABLES = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {name.startswith('external')} AS is_external, COUNT(*) AS row_count FROM ({rows})"
+    for name, rows in {
+        **{f"{seed}": f"SELECT * FROM {seed}" for seed in ("payment_type_lookup", "payment_lookup", "taxi_zone_lookup")},
+        "clean_trips": CLEAN, "zone_dimension": ZONE_DIMENSION, "trip_facts": FACTS, "vendor_dimension": VENDOR_DIMENSION,
+        "monthly_zone_revenue": MONTHLY_ZONE_REVENUE, "interval_ingest": INTERVAL_INGEST,
+        "interval_trips_staging": INTERVAL_TRIPS_STAGING, "daily_payment_report": DAILY_PAYMENT_REPORT,
+        "yellow_csv_month_load": YELLOW_CSV_MONTH_LOAD, "green_csv_month_load": GREEN_CSV_MONTH_LOAD,
+        "external_yellow_tripdata": YEAR_2024, "yellow_tripdata_nonpartitioned": YEAR_2024,
+        "yellow_tripdata_partitioned": YEAR_2024}.items())
+
+
 def statements() -> dict[str, str]:
     """Query name -> DuckDB SQL of its expected result."""
     return {
@@ -789,6 +911,14 @@ def statements() -> dict[str, str]:
         "stage_fhv_trips": STAGED_FHV,
         "unified_trips": UNIFIED,
         "clean_trips": CLEAN,
+        "trip_quality_report": TRIP_QUALITY_REPORT,
+        "zone_service_share": ZONE_SERVICE_SHARE,
+        "zone_pair_travel_times": ZONE_PAIR_TRAVEL_TIMES,
+        "revenue_restated_by_zone_history": REVENUE_RESTATED_BY_ZONE_HISTORY,
+        "delivered_column_profile": DELIVERED_COLUMN_PROFILE,
+        "reissue_differences": REISSUE_DIFFERENCES,
+        "build_reconciliation": BUILD_RECONCILIATION,
+        "published_tables": PUBLISHED_TABLES,
         "zone_dimension": ZONE_DIMENSION,
         "trip_facts": FACTS,
         "trip_facts_full_refresh": FACTS,

@@ -43,13 +43,22 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
+    def is_external(self, name: str) -> bool:
+        """Whether the table reads files that were there before it."""
+        return self.spark.catalog.getTable(self.full_name(name)).tableType != "MANAGED"
+
+    def drop(self, *names: str) -> None:
+        """Removes the tables that exist, so that a load starts from nothing."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+
     def partition_columns(self, name: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(self.full_name(name)) if c.isPartition]
 
     # -- tables over files that stay where they are ------------------------------------
     def link(self, path: str, name: str) -> DataFrame:
         """Names the Parquet files at ``path`` as an external table, without a copy."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+        self.drop(name)
         self.spark.sql(f"CREATE TABLE {self.full_name(name)} USING parquet LOCATION '{path}'")
         return self.read(name)
 
@@ -78,7 +87,7 @@ class TableStore:
         else:
             complete = f"{table}__{uuid.uuid4().hex[:12]}"
             out.write.saveAsTable(complete)
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.drop(name)
             self.spark.sql(f"ALTER TABLE {complete} RENAME TO {table}")
         return self.read(name)
 
