@@ -8,12 +8,17 @@ of these tiny results, planned as one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+COMPARISONS = {"=": operator.eq, "<>": operator.ne, "<": operator.lt, "<=": operator.le,
+               ">": operator.gt, ">=": operator.ge}
+
+
 @dataclass
 class Check:
     """One declared check on one table.
@@ -30,6 +35,37 @@ class Check:
     parent_column: str | None = None
 
 
+@dataclass
+class ValueCheck:
+    """One aggregate over a table, such as ``F.count("*")``, that must compare as stated with a
+    constant: ``ValueCheck("rows", F.count("*"), ">", 0)``."""
+
+    name: str
+    value: Column
+    comparison: str
+    constant: object
+
+
+@dataclass
+class ValueResult:
+    name: str
+    value: object
+    passed: bool
+
+
+def while_writing(df: DataFrame, checks: Sequence[ValueCheck],
+                  write: Callable[[DataFrame], object]) -> list[ValueResult]:
+    """Calls ``write`` with the rows and checks them as they pass, without reading them again.
+
+    A NULL value (an aggregate over no rows) passes no check.  ``write`` must store every row.
+    """
+    seen = Observation()
+    write(df.observe(seen, *(check.value.alias(check.name) for check in checks)))
+    values = seen.get
+    return [ValueResult(check.name, values[check.name], values[check.name] is not None and bool(
+        COMPARISONS[check.comparison](values[check.name], check.constant))) for check in checks]
+
+
 def violations(df: DataFrame, check: Check) -> DataFrame:
     """The violating rows of one check (for inspection; the report only counts them)."""
     if check.test == "row_count_greater_than_zero":

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faregrid.functions.expressions import file_month, file_service, in_file_months
 from faregrid.schemas import PICKUP_COLUMN
 from faregrid.session import configure
+from faregrid.sources.files import scan_month
 from faregrid.sources.store import TableStore
 from faregrid.sources.tables import trips
 
@@ -91,6 +92,13 @@ def land_files(delivered: DataFrame, service: str, store: TableStore, table: str
         store.overwrite_partitions(landed, table, materialize=False)
 
 
+def month_to_table(spark: SparkSession, folder: str, service: str, month: date, store: TableStore,
+                   table: str) -> DataFrame:
+    """Replaces a table by one month's delivered files, rows and types unchanged.  A month without
+    files fails the job before the table is touched."""
+    return store.replace(scan_month(spark, folder, service, month).drop("source_file"), table)
+
+
 def landing_manifest_report(spark: SparkSession, sources: dict[str, DataFrame],
                             landed: dict[str, DataFrame], first: str, last: str) -> DataFrame:
     """Per service and expected month: source files and rows, landed rows, completeness."""

@@ -19,7 +19,7 @@ from faregrid.functions.expressions import (calendar_date, file_month, in_file_m
                                             month_start, strict_integer)
 from faregrid.operators.dedup import keep_first
 from faregrid.operators.lookups import join_lookup
-from faregrid.operators.quality import Check, quality_report
+from faregrid.operators.quality import Check, ValueCheck, quality_report, while_writing
 from faregrid.operators.writes import append_rows, replace_interval, time_range
 from faregrid.plans.questions import ranked
 from faregrid.plans.star_schema import mean
@@ -137,11 +137,15 @@ def daily_report(staged: DataFrame, first_day: date, end_day: date) -> DataFrame
 
 
 def restage(store: TableStore, payments: DataFrame, start: datetime, end: datetime) -> None:
-    """Recomputes staging for [start, end) from the raw table and replaces that interval."""
+    """Recomputes staging for [start, end) from the raw table and replaces that interval.  Warns if it
+    has no trips."""
     months = F.col("pickup_month").between(start.date().replace(day=1), end.date())
     staged = stage_interval(store.read(RAW_TABLE).where(months), payments, start, end)
-    replace_interval(store, STAGING_TABLE, staged, "pickup_datetime", start, end,
-                     "pickup_day")
+    checks = [ValueCheck("staged_trips", F.count(F.lit(1)), ">", 0)]
+    for result in while_writing(staged, checks, lambda rows: replace_interval(
+            store, STAGING_TABLE, rows, "pickup_datetime", start, end, "pickup_day")):
+        if not result.passed:
+            LOG.warning("%s from %s to %s: %s", result.name, start, end, result.value)
 
 
 def rereport(store: TableStore, start: datetime, end: datetime) -> None:

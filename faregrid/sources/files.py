@@ -1,7 +1,8 @@
 """Reading monthly trip files from a folder of deliveries, and writing a month to a
 relational database.
 
-Delivered files are named ``{service}_tripdata_{YYYY}-{MM}[_{chunk}].parquet``.  A month is
+Delivered files, or folders of part files, are named
+``{service}_tripdata_{YYYY}-{MM}[_{chunk}].parquet``.  A month is
 read with the files' own schema; a range of months is read per schema group and aligned by
 column name, since services (and some months) differ in column types and order.
 """
@@ -11,16 +12,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.functions.expressions import base_file_name
-
 
 class MissingFileError(FileNotFoundError):
     """No delivered file exists for a requested month."""
 
 
+def delivered_name() -> Column:
+    """The delivered file or folder that a row is read from."""
+    return F.regexp_extract("_metadata.file_path", r"([^/]+_tripdata_\d{4}-\d{2}[^/]*)", 1)
+
+
 def month_pattern(root: str, service: str, month: date) -> str:
     """Glob of every chunk of one service's file for one month."""
     return f"{root.rstrip('/')}/{service}_tripdata_{month:%Y-%m}*.parquet"
@@ -37,14 +41,14 @@ def scan_month(spark: SparkSession, root: str, service: str, month: date) -> Dat
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingFileError(f"no {service} file for {month:%Y-%m} in {root}") from exc
         raise
-    return df.withColumn("source_file", base_file_name(F.col("_metadata.file_name")))
+    return df.withColumn("source_file", delivered_name())
 
 
 def scan_glob(spark: SparkSession, pattern: str, view: str | None = None) -> DataFrame:
     """Every file matching a wildcard as one table, optionally named as a temporary view
     (an external table: the files stay where they are)."""
     df = spark.read.parquet(pattern).withColumn(
-        "source_file", base_file_name(F.col("_metadata.file_name")))
+        "source_file", delivered_name())
     if view:
         df.createOrReplaceTempView(view)
     return df
