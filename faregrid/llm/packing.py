@@ -8,8 +8,10 @@ token ids with a running count, the second adds up the partitions' totals, one n
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,53 +20,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from faregrid.llm.batches import cuts
 from faregrid.session import new_run_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 LENGTH = 4096
-KNOWN_WORDS = 1_000_000
-CALL_WORDS = 20_000
-# A stop or comma that the tokenizer may join with what stands before it.
-JOINED_STOP = re.compile(rb"[^a-z][.,] ")
+KNOWN_WORDS = 600_000
+SPECIAL = b"<|"  # what the names of special tokens begin with
+# Byte-level vocabularies write each byte as a printable character: Latin-1 where it has one, the next
+# free code points from 256 on for the others.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+LETTERS = {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+
+
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
 
 class WordTokenizer:
-    """Token ids of texts for a lower-casing tokenizer that drops white space, so that words
-    stand alone.
+    """Token ids of texts for a byte-level tokenizer that lower-cases, drops white space, and parts
+    letters from everything else, so that words stand alone.
 
     Corpora repeat their words, so a distinct word is tokenised once for as long as it stays among
     the known ones, of which about ``KNOWN_WORDS`` are held at most.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer = _tokenizer(path)
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Words of letters go straight to the vocabulary's merges; a stop or comma after them is a
+        token of its own.  The tokenizer sees to all others."""
+        others, texts, ends = [], [], {end: self._whole([end.decode()])[0] for end in (b"", b".", b",")}
+        for word in words:
+            end = word[-1:] if word[-1:] in (b".", b",") else b""
+            stem = word[:-1] if end else word
+            ids = self.known.get(stem) if end else None
+            if ids is None:
+                text = stem.decode()
+                if not text.isalpha() or not (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+                    others.append(word)
+                    texts.append(word.decode())
+                    continue
+                tokens = self.model.tokenize(stem.decode("latin-1").translate(LETTERS))
+                ids = self.known[stem] = array("I", [token.id for token in tokens]).tobytes()
+            if end:
+                self.known[word] = ids + ends[end]
+        self.known.update(zip(others, self._whole(texts)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # On bytes, lower() changes A-Z alone and split() cuts at ASCII white space alone; the
         # tokenizer sees to all other letters and spaces.
-        split = []
-        for text in texts:
-            data = text.encode().lower()
-            if not JOINED_STOP.search(data):  # then words are known with and without a stop
-                data = data.replace(b". ", b" . ").replace(b", ", b" , ")
-            split.append(data.split())
+        data = [text.encode() for text in texts]
+        split = [[] if SPECIAL in x else x.lower().split() for x in data]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        unknown = list(set().union(*split).difference(self.known))
-        for at in range(0, len(unknown), CALL_WORDS):
-            words = unknown[at:at + CALL_WORDS]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in words],
-                                                     add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes())
-                              for word, x in zip(words, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [self._whole([text])[0] if SPECIAL in x else b"".join(map(self.known.__getitem__, words))
+                for text, x, words in zip(texts, data, split)]
 
 
 def token_ids(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -79,12 +101,11 @@ def token_ids(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        words = _tokenizers.get(tokenizer) or _tokenizers.setdefault(
-            tokenizer, WordTokenizer(tokenizer))
+        words = WordTokenizer(tokenizer)  # a task's own: idle workers hold no words
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for run in cuts(batch.column(1)):
+                some = batch.slice(*run)
                 ids = [x + closing for x in words.encode(some.column(1).fill_null("").to_pylist())]
                 tokens = np.array([len(x) // 4 for x in ids], "int64")
                 starts = before + np.cumsum(tokens) - tokens
