@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from faregrid.llm.batches import cuts
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-KNOWN_WORDS = 500_000
-INDEX_CHARACTERS = 1 << 18
+KNOWN_WORDS = 300_000
+INDEX_CHARACTERS = 1 << 17
 PAIR_SLOTS = 1 << 22
 NEVER = np.iinfo("int64").max
 
@@ -254,8 +256,8 @@ def encode(text: Column, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [x for at in range(0, len(batch), 500)
-                     for x in encoder(model).encode(batch.slice(at, 500).fill_null("").to_pylist())]
+            found = [x for run in cuts(batch)
+                     for x in encoder(model).encode(batch.slice(*run).fill_null("").to_pylist())]
             offsets = np.cumsum([0] + [len(x) for x in found]).astype("int32")
             yield pa.ListArray.from_arrays(offsets, np.concatenate(found))
 
