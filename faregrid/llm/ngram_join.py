@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.batches import cuts
 from faregrid.llm.components import connected_components
 from faregrid.session import new_run_folder
 
@@ -79,8 +80,8 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list]]:
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS):
-            some = batch.slice(at, TEXTS)
+        for run in cuts(batch["text"], TEXTS):
+            some = batch.slice(*run)
             yield some, shingle_sets(some["text"].to_pylist(), words)
 
 
@@ -153,8 +154,8 @@ def _overlaps(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known = None, None
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                some, common = batch.slice(at, TEXTS), []
+            for run in cuts(batch["text_a"], TEXTS):
+                some, common = batch.slice(*run), []
                 for b, text, items in zip(some["b"].to_pylist(), some["text_b"],
                                           shingle_sets(some["text_a"].to_pylist(), words)):
                     if b != last:
