@@ -61,9 +61,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = pages.select(F.col(key).cast("long").alias("id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(html, F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    repeated = (rows.filter(F.octet_length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("id").alias("response"), F.count("*").alias("n")).filter("n > 1"))
-    rows = rows.join(repeated.drop("n"), "digest", "left")
+    # Which page a revisit repeats is found from digests alone; payloads move by their own page's id.
+    marks = rows.filter(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("id", "digest")
+    repeated = marks.groupBy("digest").agg(F.min("id").alias("response"), F.count("*").alias("n")).filter("n > 1")
+    revisits = marks.distinct().join(repeated.drop("n"), "digest")
+    rows = rows.join(revisits, ["id", "digest"], "left")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, n = TaskContext.get(), 0
@@ -164,6 +166,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
              .select("path", "length").filter("length > 0"))
     splits = files.select("*", F.explode(F.expr(
         f"sequence(0L, length - 1, {split_bytes}L)")).alias("start"))
-    return splits.repartition("path", "start").mapInPandas(
+    # A stated number of tasks: the list of ranges is tiny, what they read is not.
+    tasks = max(1, min(splits.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return splits.repartition(tasks).mapInPandas(
         read, "archive string, offset long, record_id string, record_type string, target_uri string,"
         " refers_to string, stated_digest string, payload_bytes long, payload binary")
