@@ -87,10 +87,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int, scale: int = 1024, key
                     found, scores = block_top_k(query, query_id, ids, columns, rest, k)
                     yield pd.DataFrame({"query_id": query_id, key: found, "score": scores})
 
-    # Each block of vectors meets each block of queries once.
-    asked = _blocks(whole(queries)).select("dims", F.col("ids").alias("query_ids"),
-                                           F.col("columns").alias("query_columns"))
-    pairs = _blocks(whole(vectors)).join(asked, "dims").repartition("block")
+    # Each block of vectors meets each block of queries once.  Vector blocks are dealt over many places
+    # and move once; the queries, of which there are few, go to every place.
+    places = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _blocks(whole(queries)).select(
+        "dims", F.col("ids").alias("query_ids"), F.col("columns").alias("query_columns"),
+        F.explode(F.sequence(F.lit(0), F.lit(places - 1))).alias("place"))
+    dealt = _blocks(whole(vectors)).withColumn("place", F.pmod(F.xxhash64("block"), F.lit(places)).cast("int"))
+    pairs = dealt.join(asked, ["dims", "place"])
     found = pairs.mapInPandas(search, f"query_id long, {key} long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
