@@ -19,29 +19,34 @@ from faregrid.session import cut_lineage
 BITS = 5
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a number of the same order; strings count by their first seven bytes,
-    which only decides how finely the curve tells them apart."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0"),
-                      16, 10).cast("double")
-    return F.col(name).cast("double")
-
-
-def _step(number: Column, bounds: Sequence[float], steps: int) -> Column:
-    """The number's step by how many of the bounds lie below it.  Few bounds (few distinct
+def _step(value: Column, bounds: Sequence, kind: str, steps: int) -> Column:
+    """The value's step by how many of the bounds lie below it.  Few bounds (few distinct
     values) spread over all steps; NULL takes the first."""
-    below = F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound < number)
+    below = F.filter(F.lit(bounds).cast(f"array<{kind}>"), lambda bound: bound < value)
     return F.coalesce(F.floor(F.size(below) * steps / (len(bounds) + 1)), F.lit(0))
 
 
+def _string_bounds(df: DataFrame, name: str, steps: int) -> list[str]:
+    """At most ``steps - 1`` of the column's distinct values, evenly spaced in their order."""
+    values = number_rows(df.select(name).filter(F.col(name).isNotNull()).distinct(), [name])
+    last = values.filter(f"position < total - 1 AND (position + 1) * {steps} div total > position * {steps} div total")
+    return sorted((row[0] for row in last.select(name).collect()), key=str.encode)
+
+
 def _cells(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
-    """Each dimension cut at its quantiles into at most 2^bits steps."""
-    numbers = [_number(df, d) for d in dimensions]
-    cuts = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    quantiles = df.agg(*(F.percentile_approx(x, cuts, 1000) for x in numbers)).first()
-    return [_step(x, sorted(set(q)), 2 ** bits) if q else F.lit(0).cast("long")
-            for x, q in zip(numbers, quantiles)]
+    """Each dimension cut into at most 2^bits steps: numbers at their quantiles, strings by the rank of
+    the whole value."""
+    steps, strings = 2 ** bits, {d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)}
+    cuts = [i / steps for i in range(1, steps)]
+    quantiles = df.agg(F.lit(0), *(F.percentile_approx(F.col(d).cast("double"), cuts, 1000).alias(f"_{i}")
+                                   for i, d in enumerate(dimensions) if d not in strings)).first()
+    cells = []
+    for i, d in enumerate(dimensions):
+        text = d in strings
+        bounds = _string_bounds(df, d, steps) if text else sorted(set(quantiles[f"_{i}"] or []))
+        cells.append(_step(F.col(d) if text else F.col(d).cast("double"), bounds, "string" if text else "double", steps)
+                     if bounds else F.lit(0).cast("long"))
+    return cells
 
 
 def with_hilbert_index(df: DataFrame, axes: Sequence[str], bits: int, name: str) -> DataFrame:

@@ -77,16 +77,21 @@ def test_shards_are_even_and_prune(spark, scratch):
              .agg(F.min("n_chars").alias("low"), F.max("n_chars").alias("high"),
                   F.min("source").alias("first"), F.max("source").alias("last")).collect())
     assert sum(s.low <= 500 <= s.high for s in spans) <= 8 and sum(s.first <= "s5" <= s.last for s in spans) <= 8
+    # Sources that begin alike are told apart by what follows.
+    sites = docs.withColumn("source", F.concat(F.lit("https://example.org/"), "source"))
+    spans = (hilbert_shards(sites, ["source"], 10).join(sites, "doc_id").groupBy("shard")
+             .agg(F.min("source").alias("first"), F.max("source").alias("last")).collect())
+    assert sum(s.first <= "https://example.org/s5" <= s.last for s in spans) <= 3
     assert hilbert_shards(docs.limit(0), ["source"], 16).isEmpty()
     assert hilbert_shards(docs.limit(3), ["source"], 16).count() == 3
 
 
 def test_packing_round_trip(spark):
-    texts = [prose(i, 40) for i in range(30)] + [None, "", " \n", "É 's <|endoftext|> Ünï ½ 漢字", prose(99, 5000)]
+    texts = [prose(i, 40) for i in range(30)] + [None, "", " \n", "É 's <|endoftext|> Ünï ½ 漢字", prose(99, 5000),
+             "Café. é, <|ENDOFTEXT|> x", "don't, İstanbul. ŉ. ΑΣ. 12.5, a.b,c .. ,", "ª º. ʰ, ß. ẞ, ǅ. e\u0301, ."]
     path = tokenizer_file(TOKENIZER)
     rows = pack(frame(spark, texts).repartition(4), path, length=256).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist()
