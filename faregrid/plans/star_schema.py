@@ -3,7 +3,8 @@ zone revenue report.
 
 Every model is a ``DataFrame -> DataFrame`` function; composing them gives one logical plan
 that Catalyst prunes and pushes down end to end.  The build shuffles twice on the trip side
-(deduplication by trip key, report aggregation); lookups are broadcast after a size check.
+(deduplication by trip key, report aggregation); Spark broadcasts lookups below its size
+threshold.
 """
 
 from __future__ import annotations
