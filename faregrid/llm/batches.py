@@ -1,4 +1,4 @@
-"""Cutting Arrow batches so that a task's memory follows the size of its texts, not their number."""
+"""Handling Arrow batches of texts: runs of bounded size, and sets of numbers taken from them."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ import pyarrow.compute as pc
 ROWS, BYTES = 500, 8 << 20
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; for millions of numbers many times faster than a hash
+    table."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def cuts(texts: pa.Array, rows: int = ROWS, size: int = BYTES) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive runs of at most ``rows`` texts and about ``size`` bytes; a longer
     text is a run of its own."""

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.llm.batches import sorted_distinct
 from faregrid.llm.components import connected_components
 from faregrid.session import new_run_folder
 
@@ -25,6 +26,7 @@ SHINGLE = 8
 BANDS, ROWS = 6, 3
 PERCENT = 80
 LINES = 5000
+PAIRS = 1000
 SKETCH_WORDS = 16  # of 64 bits
 BLOCK = 1000
 _random = np.random.default_rng(7)
@@ -61,12 +63,17 @@ def bands(lines: list[str]) -> np.ndarray:
     return (joined + np.arange(BANDS, dtype="uint64")[:, None]).T
 
 
+def _owned(lines: list[str]) -> np.ndarray:
+    """The distinct shingles of each line, its number above their 32 bits."""
+    hashes, starts = _shingles(lines)
+    owners = np.repeat(np.arange(len(lines), dtype="uint64"), np.diff(np.append(starts, len(hashes))))
+    return sorted_distinct(owners << np.uint64(32) | hashes)
+
+
 def outlines(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The size of each line's shingle set, and a parity sketch of it: two sketches differ in at most
     as many bits as there are shingles of only one line."""
-    hashes, starts = _shingles(lines)
-    owners = np.repeat(np.arange(len(lines), dtype="uint64"), np.diff(np.append(starts, len(hashes))))
-    distinct = np.unique(owners << np.uint64(32) | hashes)
+    distinct = _owned(lines)
     owners, bits = (distinct >> np.uint64(32)).astype("int64"), 64 * SKETCH_WORDS
     places = owners * bits + (distinct & np.uint64(bits - 1)).astype("int64")
     odd = (np.bincount(places, minlength=len(lines) * bits) & 1).astype("uint8")
@@ -80,6 +87,25 @@ def jaccard_reaches(a: str, b: str, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
+def similar_lines(a: list[str], b: list[str], percent: int) -> np.ndarray:
+    """Whether each line of ``a`` is similar to the one of ``b`` beside it.  Hashed shingles settle all
+    pairs but those so close to ``percent`` that a few equal hashes could decide; these are compared as
+    they are."""
+    equal = np.array([x == y for x, y in zip(a, b)], bool)
+    rest = np.flatnonzero(~equal)
+    if not len(rest):
+        return equal
+    sides = [_owned([lines[i] for i in rest]) for lines in (a, b)]
+    shared = np.intersect1d(*sides, assume_unique=True)
+    of_a, of_b, common = (np.bincount((x >> np.uint64(32)).astype("int64"), minlength=len(rest))
+                          for x in (*sides, shared))
+    over = 100 * common - percent * (of_a + of_b - common)
+    equal[rest] = over >= 0
+    for i in rest[np.abs(over) <= 5 * (100 + percent)]:
+        equal[i] = jaccard_reaches(a[i], b[i], percent)
+    return equal
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    percent: int = PERCENT) -> DataFrame:
     """The lines that repeat an earlier one: ``key`` and ``line`` (from 0), and the line that stays
@@ -122,8 +148,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([x == y or jaccard_reaches(x, y, percent) for x, y in zip(a.to_pylist(), b.to_pylist())],
-                        pa.bool_())
+        found = [similar_lines(a.slice(at, PAIRS).to_pylist(), b.slice(at, PAIRS).to_pylist(), percent)
+                 for at in range(0, len(a), PAIRS)]
+        return pa.array(np.concatenate([np.array([], bool), *found]))
 
     def compared(pairs: DataFrame) -> DataFrame:
         return (pairs.join(lines.toDF("a", "content_a"), "a").join(lines.toDF("b", "content_b"), "b")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.batches import cuts
+from faregrid.llm.batches import cuts, sorted_distinct
 from faregrid.llm.components import connected_components
 from faregrid.session import new_run_folder
 
@@ -74,7 +74,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
             short = hashes[first:end] * PLACES[:end - first]
             sets.append(_mixed(short.sum(keepdims=True) + np.uint64(end - first)))
         else:
-            sets.append(np.unique(joined[first:max(first, end - words + 1)]))
+            sets.append(sorted_distinct(joined[first:max(first, end - words + 1)]))
     return sets
 
 
