@@ -164,7 +164,7 @@ def repair_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
                          text: str = "text") -> Repair:
     """Finds the faults of all conversations and repairs each at the least cost.
 
-    Turns stand in the order of their numbers, NULL first, and by role and text where numbers repeat.
+    Turns stand in the order of their numbers, NULL first, and by role and text digest where numbers repeat.
     Roles count by their first letter.  A turn is blank without a character other than ASCII white
     space, a duplicate if an earlier turn has its role and text, and cut short if it doesn't end with a
     full stop, question or exclamation mark.  NULL roles and texts count as a space.  Conversations
