@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from faregrid.llm.batches import cuts
+from faregrid.llm.batches import ROWS, cuts
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -256,10 +256,10 @@ def encode(text: Column, model: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [x for run in cuts(batch)
-                     for x in encoder(model).encode(batch.slice(*run).fill_null("").to_pylist())]
-            offsets = np.cumsum([0] + [len(x) for x in found]).astype("int32")
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(found))
+            for run in cuts(batch):  # given back piece by piece, so that a worker never holds a batch's ids
+                found = encoder(model).encode(batch.slice(*run).fill_null("").to_pylist())
+                offsets = np.cumsum([0] + [len(x) for x in found]).astype("int32")
+                yield pa.ListArray.from_arrays(offsets, np.concatenate(found))
 
     return ids(text)
 
@@ -270,7 +270,9 @@ def decode(ids: Column, model: str) -> Column:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             values, offsets = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([decoder(model).decode(values[a:b]) if valid else None for a, b, valid in zip(
-                offsets, offsets[1:], batch.is_valid().to_pylist())], pa.string())
+            valid = batch.is_valid().to_pylist()
+            for at in range(0, len(batch), ROWS):
+                yield pa.array([decoder(model).decode(values[a:b]) if known else None for a, b, known in zip(
+                    offsets[at:at + ROWS], offsets[at + 1:], valid[at:at + ROWS])], pa.string())
 
     return text(ids)
