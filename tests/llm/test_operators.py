@@ -177,6 +177,64 @@ def test_repeated_mentions_among_many_loose_numbers(spark):
     assert pii.all_spans(loose[0], weights)[1] == []
 
 
+def test_labels_beyond_repeats_of_full_forms(spark):
+    # Made-up numbers: phone numbers follow "call", part numbers of the same layout follow "part".
+    texts = [f"call +1 (555) {i:03}-2030 or +1 (555) {i:03}-2031, part {i:03}.{i + 7:03}.4000 fits, part {i:03}.555.9000"
+             for i in range(100, 300)]
+    card = "4417744280351547"
+    weights = pii.fit(frame(spark, texts + [f"paid with {card} today"] * 100))
+
+    def added(text):
+        base, spans = pii.all_spans(text, weights)
+        return [(pii.KINDS[kind], text[start:end]) for start, end, kind in spans if (start, end, kind) not in base]
+
+    assert added("please call 555.010.2030 today") == [("phone", "555.010.2030")]
+    assert added("the part 555.010.2030 is out") == []
+    # One clear mention decides about its repeats.
+    assert added("call 555.010.2030 soon; again, 555-010-2030") == [
+        ("phone", "555.010.2030"), ("phone", "555-010-2030")]
+    assert added("again, 555-010-2030") == []
+    # Two card numbers side by side are too long for the pattern; only one passes the check.
+    assert added(f"paid with {card} {int(card) + 1}") == [("card", card)]
+
+
+def test_card_and_phone_patterns_equal_plain_search():
+    # Made-up numbers, many of them broken.
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choices(["4417", "7442", "8035", "1547", "+1", "+", "0", "59", " ", "-", "(", ").", "x", ", "],
+                                    k=pick.randint(1, 14)))
+        found, at = [], 0
+        while at < len(text):  # cards: digits with at most one blank or hyphen between them
+            end = at
+            if text[at] in "0123456789":
+                end += 1
+                while True:
+                    step = 1 if text[end:end + 1] in (" ", "-") else 0
+                    if text[end + step:end + step + 1] not in tuple("0123456789"):
+                        break
+                    end += step + 1
+                digits = [int(c) for c in text[at:end] if c.isdigit()][::-1]
+                total = sum(d if i % 2 == 0 else (2 * d if d < 5 else 2 * d - 9) for i, d in enumerate(digits))
+                if 12 <= len(digits) <= 19 and total % 10 == 0:
+                    found.append((at, end, 2))
+            at = max(end, at + 1)
+        at = 0
+        while at < len(text):  # phones: from "+" and a digit to the last digit of the run
+            end = at + 2
+            while text[at] == "+" and end < len(text) and text[end] in " ().-0123456789":
+                end += 1
+            while end > at + 2 and text[end - 1] not in "0123456789":
+                end -= 1
+            if text[at] == "+" and text[at + 1:at + 2].isdigit() and end > at + 3:
+                if 9 <= sum(c.isdigit() for c in text[at:end]) <= 15:
+                    found.append((at, end, 3))
+                at = end
+            else:
+                at += 1
+        assert [s for s in pii.base_spans(text) if s[2] >= 2] == sorted(found, key=lambda s: (s[0], s[2])), text
+
+
 def test_language_of_held_out_texts(spark):
     spoken = {"aa": "ba ce di fo gu ha", "bb": "ša čo ři ku li", "cc": "the ing of ou er and"}
     texts = [(i, prose(i, 30, spoken[lang]), lang) for i, lang in enumerate(list(spoken) * 60)]
