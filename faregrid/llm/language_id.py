@@ -22,6 +22,7 @@ BUCKETS = 1 << 15
 ORDERS = 3
 SAMPLE_PER_LANGUAGE = 500
 LANDMARKS_PER_LANGUAGE = 50
+SAMPLE_PARTS = 64
 RIDGE = 1e-3
 BATCH = 128
 UNDETERMINED = "und"
@@ -78,10 +79,14 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
         per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Learns from at most ``per_language`` labelled texts of each language, chosen by a hash of
     their key.  None if no text has a label."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    chosen = (docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"))
-              .filter(F.col("lang").isNotNull()).withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= per_language).drop("n"))
+    def least(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("key"), "key")
+        return rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
+
+    # Ranked in parts first, so that the last ranking of a language reads a bounded number of rows.
+    labelled = (docs.select(F.col(key).alias("key"), F.col(lang).alias("lang")).filter("lang IS NOT NULL")
+                .withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(SAMPLE_PARTS))))
+    chosen = least(least(labelled, "lang", "part"), "lang").drop("part")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).filter("text IS NOT NULL")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
