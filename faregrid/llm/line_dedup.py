@@ -4,14 +4,16 @@ Lines get MinHash signatures of their character shingles.  Lines that agree in a
 signature are candidates, and those whose exact Jaccard similarity suffices are linked; of every
 connected group of similar lines the first stays.
 
-Each line is first compared with the first line of its bands, which settles most bands.  Where a
-band's lines still lie in several groups, as template lines with a few own words do, its distinct
-texts are compared across groups; sizes and sketches of the shingle sets rule out most pairs.
+Equal lines are settled first, by digest; only one of each text takes part in the comparison.  Each
+is first compared with the first line of its bands, which settles most bands.  Where a band's lines
+still lie in several groups, as template lines with a few own words do, they are compared across
+groups; sizes and sketches of the shingle sets rule out most pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -111,40 +113,53 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """The lines that repeat an earlier one: ``key`` and ``line`` (from 0), and the line that stays
     for them, ``kept_key`` and ``kept_line``.
 
-    Keys are integers.  Blank lines are left alone; a NULL text has no lines.  "Earlier" means
-    earlier in the stored table.  Of lines exactly as similar as ``percent``, banding finds 98.7 %,
-    and of those 90 % similar 99.9 %.
+    Keys are integers; rows with one key and different texts are told apart, and a NULL key is a key.
+    Blank lines are left alone; a NULL text has no lines.  "Earlier" means earlier in the stored table.  Of lines exactly as
+    similar as ``percent``, banding finds 98.7 %, and of those 90 % similar 99.9 %.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "lines")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("text IS NOT NULL")
+    texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+             .filter("text IS NOT NULL").withColumn("version", F.xxhash64("text")))
+    digest, columns = ["high", "low"], [f"band{i}" for i in range(BANDS)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, i, line) for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist())
+            rows = [(doc, version, i, line)
+                    for doc, version, text in zip(*(batch[name].to_pylist() for name in ("doc", "version", "text")))
                     for i, line in enumerate(text.split("\n")) if line.strip()]
             for at in range(0, len(rows), LINES):
-                ids, numbers, lines = zip(*rows[at:at + LINES])
-                found = bands(lines).view("int64")
+                ids, versions, numbers, lines = zip(*rows[at:at + LINES])
+                digests = b"".join(blake2b(line.encode(), digest_size=16).digest() for line in lines)
+                values = np.hstack([np.frombuffer(digests, "int64").reshape(-1, 2), bands(lines).view("int64")])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(
-                        np.arange(len(ids) + 1, dtype="int32") * BANDS, np.ascontiguousarray(found).ravel())],
-                    ["doc", "line", "bands"])
+                    [pa.array(ids, pa.int64()), pa.array(versions, pa.int64()), pa.array(numbers, pa.int32()),
+                     *map(pa.array, values.T.copy())], ["doc", "version", "line", *digest, *columns])
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    signed = stored(texts.mapInArrow(sign, "doc long, line int, bands array<long>")
+    longs = ", ".join(f"{name} long" for name in (*digest, *columns))
+    signed = stored(texts.mapInArrow(sign, f"doc long, version long, line int, {longs}")
                     .withColumn("id", F.monotonically_increasing_id()), "signed")
-    entries = signed.select("id", F.explode("bands").alias("band"))
-    firsts = entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b < last")
-    pairs = stored(entries.join(firsts.drop("last"), "band").filter("id > b")
+    # One line of each text, the first; equal lines have equal bands.
+    distinct = stored(signed.groupBy(digest).agg(
+        F.min("id").alias("id"), F.max("id").alias("last"), *(F.min(name).alias(name) for name in columns)), "distinct")
+    banded = distinct.select("id", F.array(*columns).alias("bands"))
+    entries = banded.select("id", F.explode("bands").alias("band"))
+    # One row a band, so its parts are even and fit in memory, unlike those of the entries.
+    firsts = stored(entries.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+                    .filter("b < last").drop("last"), "firsts")
+    pairs = stored(entries.join(firsts.hint("shuffle_hash"), "band").filter("id > b")
                    .select(F.col("id").alias("a"), "b").distinct(), "pairs")
 
     places = signed.select("id", "doc", "line")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(places, "id")
-    lines = stored(texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-                   .join(wanted, ["doc", "line"]).select("id", "content"), "candidates")
+    wanted = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+              .join(signed.select("id", "doc", "version", "line"), "id")
+              .groupBy(F.col("doc").alias("owner"), "version").agg(F.collect_list(F.struct("id", "line")).alias("wanted")))
+    lines = stored(texts.join(wanted, "version").filter(F.col("doc").eqNullSafe(F.col("owner")))
+                   .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
+                   .select("at.id", F.get("lines", "at.line").alias("content")), "candidates")
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -165,17 +180,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .withColumn(group, F.coalesce(group, node)))
 
     apart = grouped(grouped(answers.filter("NOT linked"), "a", "group_a"), "b", "group_b").filter("group_a <> group_b")
-    banded = signed.select("id", "bands")
     open_bands = stored(apart.select("a", "b").join(banded.toDF("a", "bands_a"), "a")
                         .join(banded.toDF("b", "bands_b"), "b")
                         .select(F.explode(F.array_intersect("bands_a", "bands_b")).alias("band")).distinct(), "open")
     if not open_bands.isEmpty():
-        members = entries.join(open_bands, "band").select("id").distinct()
-        members = stored(grouped(members.join(lines, "id").select("id", F.md5("content").alias("digest")),
-                                 "id", "group"), "members")
-        distinct = members.groupBy("digest").agg(F.min("id").alias("id"), F.min("group").alias("least"))
-        equal = (members.join(distinct.select("digest", "least"), "digest").filter("group <> least")
-                 .select(F.col("group").alias("a"), F.col("least").alias("b")).distinct())
+        members = grouped(entries.join(open_bands, "band").select("id").distinct(), "id", "group")
 
         words = [f"s{i}" for i in range(SKETCH_WORDS)]
 
@@ -188,8 +197,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         [some["id"], some["group"], pa.array(sizes, pa.int64()), *map(pa.array, sketches.T.copy())],
                         ["id", "group", "n", *words])
 
-        outlined = (distinct.select("id", F.col("least").alias("group")).join(lines, "id").mapInArrow(
-            outline, "id long, group long, n long, " + ", ".join(f"{word} long" for word in words)))
+        outlined = members.join(lines, "id").mapInArrow(
+            outline, "id long, group long, n long, " + ", ".join(f"{word} long" for word in words))
         rest = stored(outlined.join(entries, "id").join(open_bands, "band"), "rest")
         # A large band is dealt out in blocks: each of them meets all lines of the band.
         blocks = rest.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size"))
@@ -206,13 +215,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         more = stored(left.join(right, near).select(
             F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.group").alias("group_a"),
             F.col("y.group").alias("group_b")).distinct(), "more")
-        more = stored(compared(more).filter("linked").select("group_a", "group_b").union(equal).toDF("a", "b"), "joined")
+        more = stored(compared(more).filter("linked").select("group_a", "group_b").toDF("a", "b"), "joined")
         merged = connected_components(more)
         groups = (groups.join(merged.toDF("component", "into"), "component", "left")
                   .select("node", F.coalesce("into", "component").alias("component"))
                   .union(merged.join(groups, "node", "left_anti")))
 
-    groups = groups.filter("node <> component")
-    return (groups.join(places.toDF("node", key, "line"), "node")
-            .join(places.toDF("component", "kept_key", "kept_line"), "component")
+    moved = groups.filter("node <> component")
+    copied = distinct.filter("id < last").select(*digest, F.col("id").alias("node"))
+    copies = (signed.join(copied, digest).filter("id <> node").select("id", "node").join(moved, "node", "left")
+              .select("id", F.coalesce("component", "node").alias("kept")))
+    repeated = moved.toDF("id", "kept").union(copies)
+    return (repeated.join(places.toDF("id", key, "line"), "id")
+            .join(places.toDF("kept", "kept_key", "kept_line"), "kept")
             .select(key, "line", "kept_key", "kept_line"))

@@ -287,6 +287,17 @@ def test_repeated_lines(spark):
     assert sorted((r.doc_id, r.line, r.kept_key, r.kept_line) for r in rows) == [(3, 1, 0, 0), (5, 0, 4, 0)]
 
 
+def test_repeated_lines_of_rows_with_one_key(spark):
+    first, second, near = prose(1, 60), prose(2, 60), prose(1, 60) + " ba"
+    rows = [(1, first), (1, "x\n" + second), (2, near + "\n" + second + "\n" + near), (2, None), (3, first),
+            (None, "\n" + near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = repeated_lines(docs).collect()
+    assert {(r.doc_id, r.line, r.kept_key, r.kept_line) for r in found} == {
+        (2, 0, 1, 0), (2, 1, 1, 1), (2, 2, 1, 0), (3, 0, 1, 0), (None, 1, 1, 0)}
+    assert repeated_lines(docs.filter("text IS NULL")).isEmpty()
+
+
 def test_template_lines_equal_brute_force(spark):
     # Made-up notices with mostly shared wording, about 76 % alike; a few come twice or nearly so.
     pick, shared = random.Random(5), prose(9, 40).split()
