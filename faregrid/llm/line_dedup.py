@@ -6,8 +6,9 @@ connected group of similar lines the first stays.
 
 Equal lines are settled first, by digest; only one of each text takes part in the comparison.  Each
 is first compared with the first line of its bands, which settles most bands.  Where a band's lines
-still lie in several groups, as template lines with a few own words do, they are compared across
-groups; sizes and sketches of the shingle sets rule out most pairs.
+still lie in several groups, as template lines with a few own words do, they are compared with
+random lines of finer bands, which joins large groups with few links, and what is then still apart is
+compared across groups; sizes and sketches of the shingle sets rule out most pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.llm.batches import sorted_distinct
@@ -31,6 +32,7 @@ LINES = 5000
 PAIRS = 1000
 SKETCH_WORDS = 16  # of 64 bits
 BLOCK = 1000
+ROUNDS = 3  # of random lines to compare with, before all pairs across groups
 _random = np.random.default_rng(7)
 MULTIPLIERS = (_random.integers(0, 1 << 31, BANDS * ROWS) * 2 + 1).astype("uint32")
 
@@ -114,8 +116,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     for them, ``kept_key`` and ``kept_line``.
 
     Keys are integers; rows with one key and different texts are told apart, and a NULL key is a key.
-    Blank lines are left alone; a NULL text has no lines.  "Earlier" means earlier in the stored table.  Of lines exactly as
-    similar as ``percent``, banding finds 98.7 %, and of those 90 % similar 99.9 %.
+    Blank lines are left alone; a NULL text has no lines.  "Earlier" means earlier in the stored table.
+    Of lines exactly as similar as ``percent``, banding finds 98.7 %, and of those 90 % similar 99.9 %.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "lines")
     texts = (docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -156,7 +158,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     places = signed.select("id", "doc", "line")
     wanted = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
               .join(signed.select("id", "doc", "version", "line"), "id")
-              .groupBy(F.col("doc").alias("owner"), "version").agg(F.collect_list(F.struct("id", "line")).alias("wanted")))
+              .groupBy(F.col("doc").alias("owner"), "version")
+              .agg(F.collect_list(F.struct("id", "line")).alias("wanted")))
     lines = stored(texts.join(wanted, "version").filter(F.col("doc").eqNullSafe(F.col("owner")))
                    .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
                    .select("at.id", F.get("lines", "at.line").alias("content")), "candidates")
@@ -184,8 +187,6 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                         .join(banded.toDF("b", "bands_b"), "b")
                         .select(F.explode(F.array_intersect("bands_a", "bands_b")).alias("band")).distinct(), "open")
     if not open_bands.isEmpty():
-        members = grouped(entries.join(open_bands, "band").select("id").distinct(), "id", "group")
-
         words = [f"s{i}" for i in range(SKETCH_WORDS)]
 
         def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,32 +195,55 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     some = batch.slice(at, LINES)
                     sizes, sketches = outlines(some["content"].to_pylist())
                     yield pa.RecordBatch.from_arrays(
-                        [some["id"], some["group"], pa.array(sizes, pa.int64()), *map(pa.array, sketches.T.copy())],
-                        ["id", "group", "n", *words])
-
-        outlined = members.join(lines, "id").mapInArrow(
-            outline, "id long, group long, n long, " + ", ".join(f"{word} long" for word in words))
-        rest = stored(outlined.join(entries, "id").join(open_bands, "band"), "rest")
+                        [some["id"], pa.array(sizes, pa.int64()), *map(pa.array, sketches.T.copy())],
+                        ["id", "n", *words])
+
+        def near(x: str, y: str) -> Column:
+            """Whether sizes and sketches of two outlines leave it open that the lines are similar."""
+            n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+            differing = sum((F.bit_count(F.col(f"{x}.{word}").bitwiseXOR(F.col(f"{y}.{word}"))) for word in words),
+                            F.lit(0))
+            return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+                    & (differing * (100 + percent) <= (100 - percent) * (n + m)))
+
+        def joined(links: DataFrame, name: str) -> DataFrame:
+            """The groups after joining those that ``links`` connects."""
+            merged = connected_components(stored(links, f"{name}_links"))
+            return stored(groups.join(merged.toDF("component", "into"), "component", "left")
+                          .select("node", F.coalesce("into", "component").alias("component"))
+                          .union(merged.join(groups, "node", "left_anti")), name)
+
+        members = stored(entries.join(open_bands, "band"), "members")
+        outlined = stored(members.select("id").distinct().join(lines, "id").mapInArrow(
+            outline, "id long, n long, " + ", ".join(f"{word} long" for word in words)), "outlines")
+        finer = stored(members.join(banded, "id").select("id", "band", F.explode("bands").alias("other")), "finer")
+        for turn in range(ROUNDS):
+            here = grouped(finer, "id", "group")
+            chosen = (here.groupBy("band", "other")
+                      .agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "group")).alias("chosen"))
+                      .select("band", "other", F.col("chosen.id").alias("b"), F.col("chosen.group").alias("group_b")))
+            met = (here.join(chosen, ["band", "other"]).filter(F.col("group") != F.col("group_b"))
+                   .select(F.col("id").alias("a"), "b", F.col("group").alias("group_a"), "group_b").distinct())
+            met = (met.join(outlined.alias("x"), F.col("a") == F.col("x.id"))
+                   .join(outlined.alias("y"), F.col("b") == F.col("y.id")).filter(near("x", "y"))
+                   .select("a", "b", "group_a", "group_b"))
+            links = compared(met).filter("linked").select("group_a", "group_b").toDF("a", "b").distinct()
+            groups = joined(links, f"groups_{turn}")
+
+        rest = stored(grouped(members, "id", "group").join(outlined, "id"), "rest")
         # A large band is dealt out in blocks: each of them meets all lines of the band.
         blocks = rest.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("size"))
         rest = rest.join(blocks.filter("size > 1").drop("size"), "band")
         left = rest.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks").alias("x")
         right = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop(
             "blocks").alias("y")
-        both = F.col("x.n") + F.col("y.n")
-        differing = sum((F.bit_count(F.col(f"x.{word}").bitwiseXOR(F.col(f"y.{word}"))) for word in words), F.lit(0))
-        near = ((F.col("x.band") == F.col("y.band")) & (F.col("x.block") == F.col("y.block"))
-                & (F.col("x.id") > F.col("y.id")) & (F.col("x.group") != F.col("y.group"))
-                & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-                & (differing * (100 + percent) <= (100 - percent) * both))
-        more = stored(left.join(right, near).select(
+        apart = ((F.col("x.band") == F.col("y.band")) & (F.col("x.block") == F.col("y.block"))
+                 & (F.col("x.id") > F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & near("x", "y"))
+        more = stored(left.join(right, apart).select(
             F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.group").alias("group_a"),
             F.col("y.group").alias("group_b")).distinct(), "more")
-        more = stored(compared(more).filter("linked").select("group_a", "group_b").toDF("a", "b"), "joined")
-        merged = connected_components(more)
-        groups = (groups.join(merged.toDF("component", "into"), "component", "left")
-                  .select("node", F.coalesce("into", "component").alias("component"))
-                  .union(merged.join(groups, "node", "left_anti")))
+        links = compared(more).filter("linked").select("group_a", "group_b").toDF("a", "b").distinct()
+        groups = joined(links, "groups")
 
     moved = groups.filter("node <> component")
     copied = distinct.filter("id < last").select(*digest, F.col("id").alias("node"))
