@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from faregrid.operators.history import history_by_column, history_by_time
 from faregrid.operators.quality import Check, quality_report
 from faregrid.operators.writes import insert_only, replace_interval, upsert
-from faregrid.plans import incremental
-from faregrid.plans.csv_loads import backfill_rows, load_files_one_by_one, stored_master
+from faregrid.plans import csv_loads, incremental
+from faregrid.plans.csv_loads import (backfill_rows, load_file, load_files_one_by_one,
+                                      stored_master)
 from faregrid.sources.csv import file_validation, parse_lines, read_csv_lines
 from faregrid.sources.store import TableStore
 from faregrid.streaming.csv_stream import ingest_new_files
@@ -85,6 +86,31 @@ def test_backfill_equals_file_by_file_loads(spark):
     assert store.read("master").count() == 7
 
 
+def test_numbered_files_of_a_month_are_merged_together(spark, monkeypatch):
+    # Made-up CSV lines: copies across files of a month and across months, repeats in a file,
+    # and a rejected file between accepted ones.
+    july, late = line(), line(pickup="2022-07-31 23:00:00")
+    files = {"yellow_tripdata_2022-07_000.csv": [july, july, late],
+             "yellow_tripdata_2022-07_001.csv": [line(pu="8"), line(fare="bad")],
+             "yellow_tripdata_2022-07_002.csv": [july, line(pu="8"), line(pu="9"), line(pu="9")],
+             "yellow_tripdata_2022-08_000.csv": [late, line(pu="9"), line(pu="6")],
+             "yellow_tripdata_2022-08_001.csv": [line(pu="6"), line(pu="7")]}
+    lines = lines_df(spark, files)
+    apart = TableStore.for_run(spark, "files-apart")
+    expected = [load_file(apart, "master", lines.where(F.col("source_file") == name), "yellow")
+                for name in files]
+
+    merges, merge = [], csv_loads.merge_insert_only
+    monkeypatch.setattr(csv_loads, "merge_insert_only",
+                        lambda *args, **kwargs: merges.append(args) or merge(*args, **kwargs))
+    together = TableStore.for_run(spark, "files-together")
+    assert load_files_one_by_one(spark, lines, "yellow", together, "master") == expected
+    assert len(merges) == 2
+    rows = [Counter(map(str, stored_master(store, "master", "yellow").collect()))
+            for store in (apart, together)]
+    assert rows[0] == rows[1] and rows[0].total() == 8
+
+
 def test_stream_restart_and_replay_insert_nothing_twice(spark, scratch):
     files = {"yellow_tripdata_2022-07_000.csv": [line(), line(pu="6")],
              "yellow_tripdata_2022-08_000.csv": [line(), line(pu="8")],
