@@ -9,12 +9,13 @@ rewritten partitions and reads as NULL everywhere else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregrid.functions.expressions import month_start
 from faregrid.operators.writes import delete_insert, upsert
 from faregrid.plans import star_schema as m
 from faregrid.plans.model_build import ModelInputs
-from faregrid.schemas import CLEAN_COLUMNS, YELLOW_CSV_COLUMNS
+from faregrid.schemas import CLEAN_COLUMNS, TRIP_KEY, YELLOW_CSV_COLUMNS
 from faregrid.session import configure, cut_lineage
 from faregrid.sources.store import TableStore
 from faregrid.sources.tables import read_table
@@ -46,10 +47,11 @@ def merge_trips(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     trip ids, plus the batch.  A trip id fixes the pickup time, so no trip changes month.
     """
     batch = cut_lineage(batch.withColumn("pickup_month", month_start("pickup_datetime")))
-    months = batch.select("pickup_month").distinct()
-    stored = store.read(name)
-    affected = stored.join(months, stored["pickup_month"].eqNullSafe(months["pickup_month"]),
-                           "left_semi")
+    months = [row[0] for row in batch.select("pickup_month").distinct().collect()]
+    # A filter on the partition column, so that other months are neither read nor shuffled.
+    month = F.col("pickup_month")
+    affected = store.read(name).where(month.isin([day for day in months if day])
+                                      | (month.isNull() & F.lit(None in months)))
     store.overwrite_partitions(upsert(affected, batch, ["trip_id"]), name)
     return store.read(name)
 
@@ -76,8 +78,14 @@ def upserted_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     inputs = ModelInputs.read(spark, tables_dir)
     store = TableStore.for_run(spark, "reissue-trips")
-    clean = inputs.clean().withColumn("pickup_month", month_start("pickup_datetime"))
-    store.replace(clean, "clean_trips", partition_by=["pickup_month"])
+    # Ranges of pickup times hold all copies of a trip and few months each, so one shuffle serves
+    # both the deduplication and the partitioned write.
+    # The rest of the trip key divides trips without a pickup time.
+    by_time = inputs.unified().repartitionByRange(
+        "pickup_datetime", *(c for c in TRIP_KEY if c != "pickup_datetime"))
+    clean = m.clean_trips(by_time, inputs.payment_types).withColumn(
+        "pickup_month", month_start("pickup_datetime"))
+    store.replace(clean, "clean_trips", partition_by=["pickup_month"], gathered=True)
     batch = reissued_clean_trips(read_table(spark, tables_dir, "yellow_tripdata_reissue"),
                                  inputs.payment_types)
     return merge_trips(store, "clean_trips", batch).select(*CLEAN_COLUMNS, NEW_FEE)

@@ -10,12 +10,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from faregrid.functions.expressions import month_start
 from faregrid.operators.history import history_by_column, history_by_time
 from faregrid.operators.quality import Check, quality_report
 from faregrid.operators.writes import insert_only, replace_interval, upsert
 from faregrid.plans import csv_loads, incremental
 from faregrid.plans.csv_loads import (backfill_rows, load_file, load_files_one_by_one,
                                       stored_master)
+from faregrid.plans.reissue import merge_trips, upserted_trips
 from faregrid.sources.csv import file_validation, parse_lines, read_csv_lines
 from faregrid.sources.store import TableStore
 from faregrid.streaming.csv_stream import ingest_new_files
@@ -291,6 +293,37 @@ def test_upsert_is_idempotent_and_append_is_not(spark):
     assert store.read("t").count() == 4
 
 
+def test_merged_trips_read_and_rewrite_only_their_months(spark, monkeypatch):
+    store = TableStore.for_run(spark, "test-merge")
+    schema = "trip_id string, pickup_datetime timestamp_ntz, fare int"
+    trips = spark.createDataFrame(
+        [("a", datetime(2024, 1, 5), 1), ("b", datetime(2024, 1, 6), 2),
+         ("c", datetime(2024, 2, 5), 3), ("d", None, 4), ("e", None, 5)], schema)
+    store.replace(trips.withColumn("pickup_month", month_start("pickup_datetime")), "trips",
+                  partition_by=["pickup_month"])
+    read, overwrite = [], store.overwrite_partitions
+    monkeypatch.setattr(store, "overwrite_partitions",
+                        lambda df, name: read.extend(df.inputFiles()) or overwrite(df, name))
+    for batch in ([("a", datetime(2024, 1, 5), 10)], [("d", None, 40), ("f", None, 6)]):
+        merge_trips(store, "trips", spark.createDataFrame(batch, schema))
+    assert read and not any("pickup_month=2024-02" in file for file in read)
+    assert sorted((r.trip_id, r.fare) for r in store.read("trips").collect()) == [
+        ("a", 10), ("b", 2), ("c", 3), ("d", 40), ("e", 5), ("f", 6)]
+
+
+def test_stored_trips_are_shuffled_once(spark, tiny, monkeypatch):
+    plans, replace = [], TableStore.replace
+
+    def noted(store, df, name, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        assert options.get("gathered")
+        return replace(store, df, name, **options)
+    monkeypatch.setattr(TableStore, "replace", noted)
+    upserted_trips(spark, tiny)
+    assert plans[0].count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
 def test_violation_rows_of_key_checks(spark):
     from faregrid.operators.quality import violations
 
