@@ -113,6 +113,23 @@ def test_numbered_files_of_a_month_are_merged_together(spark, monkeypatch):
     assert rows[0] == rows[1] and rows[0].total() == 8
 
 
+def test_month_load_spreads_lines_and_broadcasts_no_hashes(spark, monkeypatch):
+    # Made-up CSV lines that lie in one part of the input.
+    files = {"yellow_tripdata_2022-07_000.csv": [line(), line(pu="6")],
+             "yellow_tripdata_2022-08_000.csv": [line(), line(pu="8")],
+             "yellow_tripdata_2022-08_001.csv": [line(pu="8"), line(pu="9")]}
+    plans, append = [], TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda store, df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or append(store, df, name))
+    store = TableStore.for_run(spark, "test-spread")
+    load_files_one_by_one(spark, lines_df(spark, files).coalesce(1), "yellow", store, "master")
+    assert len(plans) == 2 and store.read("master").count() == 4
+    for plan in plans:
+        assert "RoundRobinPartitioning" in plan and "BroadcastExchange" not in plan
+        # A filter on the digest would parse every line once more.
+        assert "isnotnull(unhex" not in plan and "isnotnull(coalesce(unhex" not in plan
+
+
 def test_stream_restart_and_replay_insert_nothing_twice(spark, scratch):
     files = {"yellow_tripdata_2022-07_000.csv": [line(), line(pu="6")],
              "yellow_tripdata_2022-08_000.csv": [line(), line(pu="8")],
