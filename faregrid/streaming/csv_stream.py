@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.functions.expressions import base_file_name
+from faregrid.operators.writes import insert_only
 from faregrid.plans.csv_loads import backfill_rows, file_summaries, on_days
 from faregrid.schemas import MASTER_DESCRIPTIONS
 from faregrid.session import cut_lineage
-from faregrid.sources.csv import file_validation, master_columns, parse_lines
+from faregrid.sources.csv import file_validation, master_columns, parse_lines, spread_lines
 from faregrid.sources.store import TableStore, with_comments
 
 MASTER_PARTITIONS = ["load_batch", "pickup_date"]
@@ -34,7 +35,7 @@ def _write_batch(store: TableStore, name: str, rows: DataFrame, batch_id: int) -
 def process_batch(store: TableStore, master: str, rejected: str, lines: DataFrame,
                   batch_id: int, service: str) -> None:
     """Merges one micro-batch of landed lines into the master."""
-    parsed = cut_lineage(parse_lines(lines, service))
+    parsed = cut_lineage(parse_lines(spread_lines(lines), service))
     days = {day for file in file_summaries(parsed, service).collect() for day in file["match_days"]}
     verdicts = file_validation(parsed).where(~F.col("accepted")).select(
         "source_file", F.concat(F.col("bad_lines").cast("string"),
@@ -43,8 +44,7 @@ def process_batch(store: TableStore, master: str, rejected: str, lines: DataFram
     candidates = backfill_rows(parsed, service)
     if store.exists(master):
         others = on_days(days)(store.read(master)).where(F.col("load_batch") != batch_id)
-        candidates = candidates.join(others.select("unique_row_id"), "unique_row_id",
-                                     "left_anti")
+        candidates = insert_only(others, candidates, ["unique_row_id"])
     _write_batch(store, master, with_comments(candidates, MASTER_DESCRIPTIONS), batch_id)
     if verdicts.limit(1).count():
         if not store.exists(rejected):
