@@ -49,6 +49,12 @@ def test_fact_build_shape(spark, tiny):
     assert "SortMergeJoin" not in text
 
 
+def test_trips_are_sorted_by_pickup_time_first(spark, tiny):
+    text = plan(ModelInputs.read(spark, tiny).clean())
+    sorts = re.findall(r"^Arguments: \[(\w+)#\d+ ASC NULLS FIRST", text, re.M)
+    assert sorts and set(sorts) == {"pickup_datetime"}
+
+
 @pytest.mark.parametrize("job", [model_build.monthly_zone_revenue, model_build.clean_trips,
                                  questions.pickup_zone_revenue_ranking])
 def test_no_python_evaluation(spark, tiny, job):
