@@ -19,17 +19,19 @@ from faregrid.sources.tables import read_table, trips
 def column_profile(delivered: DataFrame) -> DataFrame:
     """Rows, NULLs and distinct values of every column, per service and month of the delivered files.
 
-    Values are counted before they are shuffled, so a frequent value costs one row for each task.
+    Values are counted before they are shuffled, so a frequent value costs one row for each task.  The
+    file's name is read once a row, before each of the row's columns becomes a row of its own.
     """
     def value(name: str, kind: str) -> Column:
         c = F.col(name)
-        return (c + F.lit(0.0) if kind in ("double", "float") else c).cast("string")  # -0.0 becomes 0.0
-
-    columns = [F.struct(F.lit(name).alias("column_name"), value(name, kind).alias("value"))
-               for name, kind in delivered.dtypes if name != "source_file"]
-    month = [file_service("source_file").alias("service"), file_month("source_file").alias("file_month")]
-    values = (delivered.select(*month, F.explode(F.array(*columns)).alias("c"))
-              .groupBy("service", "file_month", "c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n")))
+        return (c + F.lit(0.0) if kind in ("double", "float") else c).cast("string").alias(name)  # -0.0 becomes 0.0
+
+    columns = [value(name, kind) for name, kind in delivered.dtypes if name != "source_file"]
+    month = [file_service("source_file").alias("__service"), file_month("source_file").alias("__month")]
+    values = (delivered.select(*month, *columns)
+              .unpivot(["__service", "__month"], None, "column_name", "value")
+              .groupBy(F.col("__service").alias("service"), F.col("__month").alias("file_month"), "column_name", "value")
+              .agg(F.count(F.lit(1)).alias("n")))
     return values.groupBy("service", "file_month", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),

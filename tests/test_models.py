@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faregrid.functions.expressions import (duration_minutes, safe_integer, strict_integer,
                                             surrogate_key, timestamp_text)
 from faregrid.plans import star_schema as m
+from faregrid.plans.audits import column_profile
 from faregrid.plans.model_build import contract_mismatches
 from faregrid.schemas import MONEY, UNIFIED_COLUMNS
 
@@ -213,3 +214,17 @@ def test_contract_check_blocks_a_wrong_fact_schema(spark):
     wrong = spark.createDataFrame([("t", 1)], "trip_id string, vendor_id int")
     with pytest.raises(ContractError):
         check_contract(wrong)
+
+
+def test_column_profile_of_odd_rows(spark):
+    """Numbered files of a month count together; NULL, empty text, NaN and signed zeros keep their meaning."""
+    first, second, nan = "fhv_tripdata_2024-01_000.parquet", "fhv_tripdata_2024-01_001.parquet", float("nan")
+    rows = [("a", 0.0, first), ("A", -0.0, second), ("a ", nan, second), ("", nan, first), (None, None, first),
+            ("a", 0.0, first), (None, 1.5, "fhv_tripdata_2024-02.parquet"), ("x", None, None)]
+    found = column_profile(spark.createDataFrame(rows, "base string, zone double, source_file string"))
+    assert {(r.service, r.file_month, r.column_name): (r.row_count, r.null_count, r.distinct_count)
+            for r in found.collect()} == {
+        ("fhv", date(2024, 1, 1), "base"): (6, 1, 4), ("fhv", date(2024, 1, 1), "zone"): (6, 1, 2),
+        ("fhv", date(2024, 2, 1), "base"): (1, 1, 0), ("fhv", date(2024, 2, 1), "zone"): (1, 0, 1),
+        (None, None, "base"): (1, 0, 1), (None, None, "zone"): (1, 1, 0)}
+    assert column_profile(found.limit(0).selectExpr("service", "'' AS source_file")).count() == 0

@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from faregrid.plans import layout, model_build, questions
+from faregrid.plans import audits, layout, model_build, questions
 from faregrid.plans.model_build import ModelInputs
 from faregrid.plans import star_schema as m
 
@@ -73,3 +73,14 @@ def test_month_range_pushed_to_scan(spark, tiny):
     text = plan(rows)
     assert "GreaterThanOrEqual(source_file,yellow_tripdata_2024-01)" in text
     assert "LessThan(source_file,yellow_tripdata_2024-03)" in text
+
+
+def test_profile_reads_a_file_name_once_a_row(spark, tiny):
+    """Nothing but the step that reads the rows takes the file's name apart."""
+    from faregrid.sources.tables import trips
+
+    steps = re.split(r"\n\n", plan(audits.column_profile(trips(spark, tiny, "yellow"))))
+    steps = [s for s in steps if re.match(r"\(\d+\)", s.strip())]
+    spread = next(i for i, s in enumerate(steps) if re.match(r"\(\d+\) (Expand|Generate)", s.strip()))
+    named = [i for i, s in enumerate(steps) if "regexp_extract" in s]
+    assert named and max(named) < spread
