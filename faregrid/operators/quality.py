@@ -1,16 +1,16 @@
 """Declared data-quality checks and the report that runs them.
 
 Each check counts violating rows.  Row-level checks on one table (not NULL, accepted values,
-sign) are folded into a single aggregation pass per table; key checks (unique, unique
-combination, relationships) are each one aggregation or anti-join.  The report is the union
-of these tiny results, planned as one Spark job.
+sign) are folded into a single aggregation pass per table, and so are a table's relationships to
+one parent; key checks (unique, unique combination) are each one aggregation.  The report is the
+union of these tiny results, planned as one Spark job.
 """
 
 from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -120,8 +120,6 @@ def _key_failures(df: DataFrame, check: Check) -> DataFrame:
     elif check.test == "unique_combination":
         cols = [x.strip() for x in check.column.split(",")]
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    elif check.test == "relationships":
-        return violations(df, check).agg(F.count(F.lit(1)).alias("failures"))
     elif check.test == "row_count_greater_than_zero":
         return df.agg(F.when(F.count(F.lit(1)) > 0, 0).otherwise(1)
                       .cast("bigint").alias("failures"))
@@ -131,22 +129,39 @@ def _key_failures(df: DataFrame, check: Check) -> DataFrame:
                                   F.lit(0)).cast("bigint").alias("failures"))
 
 
+def _counts(df: DataFrame, checks: Sequence[Check], conditions: Sequence[Column]) -> DataFrame:
+    """(model, test, column_name, failures): the rows that meet each check's condition, in one pass."""
+    counts = df.agg(*[F.count_if(condition).alias(f"c{i}") for i, condition in enumerate(conditions)])
+    rows = ", ".join(f"'{ch.model}', '{ch.test}', '{ch.column}', c{i}" for i, ch in enumerate(checks))
+    return counts.selectExpr(f"stack({len(checks)}, {rows}) as (model, test, column_name, failures)")
+
+
+def _relationship_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Failure counts of columns of one type that refer to the same parent: the table is read once and
+    the ids of all columns are looked up together."""
+    ids = df.select(*[F.col(ch.column).alias(f"c{i}") for i, ch in enumerate(checks)]).unpivot(
+        [], None, "__check", "__id")
+    orphans = violations(ids, replace(checks[0], column="__id"))
+    return _counts(orphans, checks, [F.col("__check") == f"c{i}" for i in range(len(checks))])
+
+
 def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """(model, test, column_name, failures) for every check, in one plan."""
     parts: list[DataFrame] = []
     row_checks: dict[str, list[Check]] = {}
+    relationships: dict[tuple, list[Check]] = {}
     for check in checks:
         if _row_condition(check) is not None:
             row_checks.setdefault(check.model, []).append(check)
+        elif check.test == "relationships":
+            kind = tables[check.model].select(check.column).dtypes[0][1]
+            relationships.setdefault((check.model, id(check.parent), check.parent_column, kind), []).append(check)
     for model, group in row_checks.items():
-        aggs = [F.count_if(_row_condition(ch)).alias(f"c{i}") for i, ch in enumerate(group)]
-        counts = tables[model].agg(*aggs)
-        rows = ", ".join(f"'{ch.model}', '{ch.test}', '{ch.column}', c{i}"
-                         for i, ch in enumerate(group))
-        parts.append(counts.selectExpr(
-            f"stack({len(group)}, {rows}) as (model, test, column_name, failures)"))
+        parts.append(_counts(tables[model], group, [_row_condition(ch) for ch in group]))
+    for (model, *_), group in relationships.items():
+        parts.append(_relationship_failures(tables[model], group))
     for check in checks:
-        if _row_condition(check) is None:
+        if _row_condition(check) is None and check.test != "relationships":
             parts.append(_key_failures(tables[check.model], check).select(
                 F.lit(check.model).alias("model"), F.lit(check.test).alias("test"),
                 F.lit(check.column).cast("string").alias("column_name"),

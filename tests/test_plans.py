@@ -84,3 +84,24 @@ def test_profile_reads_a_file_name_once_a_row(spark, tiny):
     spread = next(i for i, s in enumerate(steps) if re.match(r"\(\d+\) (Expand|Generate)", s.strip()))
     named = [i for i, s in enumerate(steps) if "regexp_extract" in s]
     assert named and max(named) < spread
+
+
+def test_relationships_to_one_parent_read_the_table_once(spark, scratch):
+    """Ids that are NULL, repeated or unknown count as when each column is checked alone."""
+    from faregrid.operators.quality import Check, quality_report, violations
+
+    path = f"{scratch}/trips"
+    spark.createDataFrame([(1, 2, "1"), (9, 9, "9"), (None, 9, None), (9, 1, "x"), (2, None, "2")],
+                          "pickup long, dropoff long, code string").write.parquet(path)
+    trips = spark.read.parquet(path)
+    zones = spark.createDataFrame([(1,), (2,), (2,), (None,)], "zone long")
+    checks = [Check("trips", "relationships", c, parent=zones, parent_column="zone") for c in ("Pickup", "dropoff")]
+    report = quality_report({"trips": trips}, checks)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(report), re.M)) == 1
+    assert {r.column_name: (r.failures, r.passed) for r in report.collect()} == {"Pickup": (2, False), "dropoff": (2, False)}
+    assert [violations(trips, check).count() for check in checks] == [2, 2]
+    text = Check("trips", "relationships", "code", parent=zones.selectExpr("string(zone) AS zone"), parent_column="zone")
+    counted = quality_report({"trips": trips}, [*checks, text]).collect()
+    assert {r.column_name: r.failures for r in counted} == {"Pickup": 2, "dropoff": 2, "code": 2}
+    empty = quality_report({"trips": trips.limit(0)}, checks).collect()
+    assert [(r.failures, r.passed) for r in empty] == [(0, True)] * 2
