@@ -1,7 +1,7 @@
 """Declared data-quality checks and the report that runs them.
 
 Each check counts violating rows.  Row-level checks on one table (not NULL, accepted values,
-sign) are folded into a single aggregation pass per table, and so are a table's relationships to
+sign) and the check that it has rows are folded into a single aggregation pass per table, and so are a table's relationships to
 one parent; key checks (unique, unique combination) are each one aggregation.  The report is the
 union of these tiny results, planned as one Spark job.
 """
@@ -112,6 +112,14 @@ def _row_condition(check: Check) -> Column | None:
     return None
 
 
+def _failures_in_pass(check: Check) -> Column | None:
+    """Failure count of a check that can share one pass over its table with others."""
+    if check.test == "row_count_greater_than_zero":
+        return F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).cast("bigint")
+    condition = _row_condition(check)
+    return None if condition is None else F.count_if(condition)
+
+
 def _key_failures(df: DataFrame, check: Check) -> DataFrame:
     """One-row failure count of a key check."""
     if check.test == "unique":
@@ -120,19 +128,17 @@ def _key_failures(df: DataFrame, check: Check) -> DataFrame:
     elif check.test == "unique_combination":
         cols = [x.strip() for x in check.column.split(",")]
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    elif check.test == "row_count_greater_than_zero":
-        return df.agg(F.when(F.count(F.lit(1)) > 0, 0).otherwise(1)
-                      .cast("bigint").alias("failures"))
     else:
         raise ValueError(f"unknown test {check.test!r}")
     return counted.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))),
                                   F.lit(0)).cast("bigint").alias("failures"))
 
 
-def _counts(df: DataFrame, checks: Sequence[Check], conditions: Sequence[Column]) -> DataFrame:
-    """(model, test, column_name, failures): the rows that meet each check's condition, in one pass."""
-    counts = df.agg(*[F.count_if(condition).alias(f"c{i}") for i, condition in enumerate(conditions)])
-    rows = ", ".join(f"'{ch.model}', '{ch.test}', '{ch.column}', c{i}" for i, ch in enumerate(checks))
+def _counts(df: DataFrame, checks: Sequence[Check], failures: Sequence[Column]) -> DataFrame:
+    """(model, test, column_name, failures): each check's aggregate over the rows, in one pass."""
+    counts = df.agg(*[failed.alias(f"c{i}") for i, failed in enumerate(failures)])
+    names = ["CAST(NULL AS string)" if ch.column is None else f"'{ch.column}'" for ch in checks]
+    rows = ", ".join(f"'{ch.model}', '{ch.test}', {names[i]}, c{i}" for i, ch in enumerate(checks))
     return counts.selectExpr(f"stack({len(checks)}, {rows}) as (model, test, column_name, failures)")
 
 
@@ -142,7 +148,7 @@ def _relationship_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ids = df.select(*[F.col(ch.column).alias(f"c{i}") for i, ch in enumerate(checks)]).unpivot(
         [], None, "__check", "__id")
     orphans = violations(ids, replace(checks[0], column="__id"))
-    return _counts(orphans, checks, [F.col("__check") == f"c{i}" for i in range(len(checks))])
+    return _counts(orphans, checks, [F.count_if(F.col("__check") == f"c{i}") for i in range(len(checks))])
 
 
 def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -151,17 +157,17 @@ def failure_counts(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Dat
     row_checks: dict[str, list[Check]] = {}
     relationships: dict[tuple, list[Check]] = {}
     for check in checks:
-        if _row_condition(check) is not None:
+        if _failures_in_pass(check) is not None:
             row_checks.setdefault(check.model, []).append(check)
         elif check.test == "relationships":
             kind = tables[check.model].select(check.column).dtypes[0][1]
             relationships.setdefault((check.model, id(check.parent), check.parent_column, kind), []).append(check)
     for model, group in row_checks.items():
-        parts.append(_counts(tables[model], group, [_row_condition(ch) for ch in group]))
+        parts.append(_counts(tables[model], group, [_failures_in_pass(ch) for ch in group]))
     for (model, *_), group in relationships.items():
         parts.append(_relationship_failures(tables[model], group))
     for check in checks:
-        if _row_condition(check) is None and check.test != "relationships":
+        if _failures_in_pass(check) is None and check.test != "relationships":
             parts.append(_key_failures(tables[check.model], check).select(
                 F.lit(check.model).alias("model"), F.lit(check.test).alias("test"),
                 F.lit(check.column).cast("string").alias("column_name"),

@@ -105,3 +105,18 @@ def test_relationships_to_one_parent_read_the_table_once(spark, scratch):
     assert {r.column_name: r.failures for r in counted} == {"Pickup": 2, "dropoff": 2, "code": 2}
     empty = quality_report({"trips": trips.limit(0)}, checks).collect()
     assert [(r.failures, r.passed) for r in empty] == [(0, True)] * 2
+
+
+def test_a_table_is_read_once_to_see_that_it_has_rows_without_nulls(spark, scratch):
+    from faregrid.operators.quality import Check, quality_report
+
+    path = f"{scratch}/staged"
+    spark.createDataFrame([(1,), (None,), (None,)], "fare int").write.parquet(path)
+    staged = spark.read.parquet(path)
+    checks = [Check("staged", "not_null", "fare"), Check("staged", "row_count_greater_than_zero", None)]
+    report = quality_report({"staged": staged}, checks)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan(report), re.M)) == 1
+    for rows, nulls, missing in ((staged, 2, 0), (staged.limit(0), 0, 1)):
+        found = {(r.test, r.column_name): r.failures for r in quality_report({"staged": rows}, checks).collect()}
+        assert found == {("not_null", "fare"): nulls, ("row_count_greater_than_zero", None): missing}
+    assert dict(quality_report({"staged": staged}, checks[1:]).dtypes)["column_name"] == "string"
